@@ -37,5 +37,5 @@ def is_missing(c: Column | str, data_type: DataType | None = None) -> Column:
 def export_date(snapshot: Column | str) -> Column:
     """The export date in a zone entry name ending in YYYY-MM-DD, else null."""
     return F.try_to_date(
-        F.regexp_extract(_col(snapshot), r"(\d{4}-\d{2}-\d{2})$", 1), F.lit("yyyy-MM-dd")
+        F.regexp_extract(_col(snapshot), r"(\d{4}-\d{2}-\d{2})$", 1), "yyyy-MM-dd"
     )

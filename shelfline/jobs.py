@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from shelfline import catalog as C
 from shelfline import tables
 from shelfline.functions import export_date
+from shelfline.functions import flag_from_text, is_missing, normalize_text, number_from_text
+from shelfline.operators import history as H
 from shelfline.operators import quality
+from shelfline.operators import reports as R
 from shelfline.operators.cleaning import (
     cast_numeric,
     clean_catalog as clean_typed,
@@ -188,3 +191,180 @@ def publish_processed(spark: SparkSession, folder: str) -> DataFrame:
 
 def snapshot_date_col() -> F.Column:
     return export_date(C.SNAPSHOT_COL)
+
+
+# ---------------------------------------------------------------- history
+
+
+def _reps(spark: SparkSession, folder: str) -> DataFrame:
+    return H.representatives(clean_catalog(spark, folder))
+
+
+def latest_product_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's processed row from the newest snapshot that contains it."""
+    return H.latest_product_state(clean_catalog(spark, folder))
+
+
+def product_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
+    """Dated versions of each product's descriptive attributes and prices, written as a table."""
+    versions = H.product_versions(_reps(spark, folder))
+    path = f"{run_dir(spark, 'history')}/product_history"
+    write_dataset(versions, path)
+    return read_dataset(spark, path)
+
+
+def price_change_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Every change of current price between consecutive snapshots containing the product."""
+    return H.price_changes(_reps(spark, folder))
+
+
+def promotion_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of consecutive export days a product sold below its list price."""
+    return H.promotion_runs(_reps(spark, folder))
+
+
+def review_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews and loves on each product's first and last snapshot."""
+    return H.review_growth(_reps(spark, folder))
+
+
+def new_and_discontinued_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Per export day: products present, first-time products and products dropped."""
+    return H.catalog_churn(tables.catalog_raw(spark, folder))
+
+
+# ---------------------------------------------------------------- reports
+
+
+def _latest_processed(spark: SparkSession, folder: str) -> DataFrame:
+    return clean_typed(rows_of_latest(tables.catalog_raw(spark, folder), C.SNAPSHOT_COL)[1])
+
+
+def brand_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Per brand of the newest snapshot: products, rows, rating, reviews, discount, exclusivity."""
+    return R.brand_scorecard(_latest_processed(spark, folder))
+
+
+def category_price_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category over all processed rows: count, min, max, mean and lower median price."""
+    return R.category_price_stats(clean_catalog(spark, folder))
+
+
+def top_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten best-rated current products per category."""
+    return R.top_products_per_category(latest_product_state(spark, folder))
+
+
+def most_reviewed_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 current products with the most reviews."""
+    return R.most_reviewed(latest_product_state(spark, folder))
+
+
+def discount_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten-point discount histogram of the newest processed snapshot."""
+    return R.discount_buckets(_latest_processed(spark, folder))
+
+
+def size_unit_mix_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per category and parsed size unit in the newest processed snapshot."""
+    return R.size_unit_mix(_latest_processed(spark, folder))
+
+
+def ingredient_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct current products listing each ingredient."""
+    return R.ingredient_frequency(latest_product_state(spark, folder))
+
+
+def brand_category_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and products per brand and category of the newest snapshot, with subtotals."""
+    return R.brand_category_rollup(_latest_processed(spark, folder))
+
+
+def brand_daily_price_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily mean current and list price per brand across the snapshot history."""
+    return R.brand_daily_price_index(_reps(spark, folder))
+
+
+def size_parse_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct size text with its parsed value and unit and its row count."""
+    return R.size_parse_audit(clean_catalog(spark, folder))
+
+
+def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per snapshot: rows, late rows (over 24 h after the export date) and the largest delay."""
+    return R.late_arrivals(tables.catalog_raw(spark, folder))
+
+
+def duplicate_id_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids occurring more than once in a snapshot, exact repeats told from conflicts."""
+    return R.duplicate_id_conflicts(tables.catalog_raw(spark, folder))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw spellings behind each normalized brand and category."""
+    return R.spelling_variants(tables.catalog_raw(spark, folder))
+
+
+def snapshot_row_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per snapshot: raw, processed, dropped, quarantined, repeated and null-id rows."""
+    raw = tables.catalog_raw(spark, folder)
+    typed = _typed_for_quarantine(raw)
+    usable = F.lit(True)
+    for c in C.REQUIRED:
+        usable = usable & ~is_missing(c, typed.schema[c].dataType)
+    # The typed view renames columns; flag it, then restore the raw names.
+    flagged = typed.select(
+        *typed.columns,
+        usable.alias("_usable"),
+        (F.size(quality.quarantine_reasons(typed)) > 0).alias("_quarantined"))
+    back = {new: old for old, new in C.RENAMES.items()}
+    flagged = flagged.withColumnsRenamed({n: o for n, o in back.items() if n in flagged.columns})
+    return R.snapshot_reconciliation(flagged, raw.columns)
+
+
+def fact_reviews_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Review fact over all snapshots, stored partitioned by export date.
+
+    The whole history is written once; then the newest date is rewritten
+    alone with dynamic partition overwrite, leaving every other date as it was.
+    """
+    processed = clean_catalog(spark, folder)
+    fact = processed.select(snapshot_date_col().alias("snapshot_date"),
+                            F.col("id").alias("product_id"), "rating", "number_of_reviews",
+                            "liked", "review_density")
+    path = f"{run_dir(spark, 'fact_daily')}/fact_reviews_daily"
+    write_dataset(fact, path, partition_by=["snapshot_date"])
+    newest = fact.agg(F.max("snapshot_date")).first()[0]
+    write_dataset(fact.where(F.col("snapshot_date") == F.lit(newest)), path,
+                  partition_by=["snapshot_date"], dynamic=True)
+    stored = read_dataset(spark, path)
+    return stored.select("snapshot_date", "product_id", "rating", "number_of_reviews",
+                         "liked", "review_density")
+
+
+def text_feed_parse_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Per snapshot and column of the text feed: present values and unreadable ones."""
+    readers = {c: number_from_text for c in
+               ("rating", "number_of_reviews", "love", "price", "value_price")}
+    readers.update({c: flag_from_text for c in
+                    ("online_only", "exclusive", "limited_edition", "limited_time_offer")})
+    return R.parse_failures(tables.catalog_raw_text(spark, folder), readers)
+
+
+# ---------------------------------------------------------------- estimates
+
+
+def approx_distinct_products_per_brand(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct product ids per normalized brand (HyperLogLog++, 1% relative error)."""
+    raw = tables.catalog_raw(spark, folder)
+    return (raw.where(F.col("id").isNotNull() & F.col("brand").isNotNull())
+            .groupBy(normalize_text("brand").alias("brand"))
+            .agg(F.approx_count_distinct("id", rsd=0.01).cast("bigint").alias("product_count_estimate")))
+
+
+def approx_price_quantiles_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated quartiles and 95th percentile of current price per category."""
+    q = F.percentile_approx("currentPrice", [0.25, 0.5, 0.75, 0.95], 10000)
+    g = clean_catalog(spark, folder).groupBy("category").agg(q.alias("_q"))
+    return g.select("category", *[F.col("_q")[i].alias(n)
+                                  for i, n in enumerate(("p25", "p50", "p75", "p95"))])
