@@ -24,7 +24,9 @@ from shelfline.operators.cleaning import (
     rename_columns,
     unify_feeds,
 )
+from shelfline.plans import refresh as RF
 from shelfline.plans import transform as T
+from shelfline.sources import exports as X
 from shelfline.session import run_dir
 from shelfline.sources.storage import read_dataset, rows_of_latest, write_dataset
 
@@ -368,3 +370,54 @@ def approx_price_quantiles_by_category(spark: SparkSession, folder: str) -> Data
     g = clean_catalog(spark, folder).groupBy("category").agg(q.alias("_q"))
     return g.select("category", *[F.col("_q")[i].alias(n)
                                   for i, n in enumerate(("p25", "p50", "p75", "p95"))])
+
+
+# ---------------------------------------------------------------- CSV exports
+
+
+def _staged_records(spark: SparkSession, folder: str, job: str) -> DataFrame:
+    listing = tables.export_files(spark, folder)
+    return X.stage_records(X.parse_records(listing), f"{run_dir(spark, job)}/records")
+
+
+def extract_csv_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Land every CSV export as raw_<table_name> and report per file: status, encoding, shape."""
+    root = run_dir(spark, "extract")
+    extracted = RF.extract_exports(tables.export_files(spark, folder), f"{root}/raw",
+                                   f"{root}/_staging/records")
+    return extracted.report
+
+
+def csv_record_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Records whose field count differs from the header, and the first bad-quote record per file."""
+    records = _staged_records(spark, folder, "record_errors")
+    return X.record_errors(records.where(F.col("problem").isNull()
+                                         | (F.col("problem") == "bad_quote")))
+
+
+def csv_type_inference(spark: SparkSession, folder: str) -> DataFrame:
+    """Inferred type of each header field of every loadable export file."""
+    records = _staged_records(spark, folder, "type_inference")
+    return X.type_inference(X.loaded_records(records, X.load_report(records)))
+
+
+def schema_drift_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Each non-empty export's header against the 21 expected raw columns."""
+    return X.schema_drift(_staged_records(spark, folder, "schema_drift"))
+
+
+def land_all_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """All loadable exports combined into one raw table of the 21 typed columns plus source_path."""
+    records = _staged_records(spark, folder, "land_all")
+    combined = X.land_standard(X.loaded_records(records, X.load_report(records)))
+    path = f"{run_dir(spark, 'land_all')}/raw_all_exports"
+    write_dataset(combined, path)
+    return read_dataset(spark, path)
+
+
+def daily_catalog_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Land exports, gate and write the greatest landed table, model it and publish everything."""
+    root = run_dir(spark, "refresh")
+    written = RF.daily_refresh(tables.export_files(spark, folder), root,
+                               publish_uri=f"{root}/lake", publish_required=True)
+    return T.written_report(spark, written)

@@ -13,7 +13,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import DoubleType, FloatType, StringType
 
 from shelfline import catalog as C
 from shelfline.functions import (
@@ -43,8 +43,16 @@ def drop_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
 
 
 def cast_numeric(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Cast the present columns to double; text that is not a number becomes null."""
-    return df.withColumns({c: F.col(c).try_cast("double") for c in cols if c in df.columns})
+    """Cast the present columns to double; text that is not a plain number becomes null.
+
+    Text columns go through the strict number rule (so ``'$12'`` or ``'1d'``
+    are null rather than whatever a lenient cast makes of them).
+    """
+    def to_double(c: str):
+        if isinstance(df.schema[c].dataType, StringType):
+            return number_from_text(c)
+        return F.col(c).try_cast("double")
+    return df.withColumns({c: to_double(c) for c in cols if c in df.columns})
 
 
 def parse_numeric_text(df: DataFrame, cols: Iterable[str]) -> DataFrame:
