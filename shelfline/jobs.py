@@ -24,6 +24,7 @@ from shelfline.operators.cleaning import (
     rename_columns,
     unify_feeds,
 )
+from shelfline.plans import current as CU
 from shelfline.plans import refresh as RF
 from shelfline.plans import transform as T
 from shelfline.sources import exports as X
@@ -421,3 +422,12 @@ def daily_catalog_refresh(spark: SparkSession, folder: str) -> DataFrame:
     written = RF.daily_refresh(tables.export_files(spark, folder), root,
                                publish_uri=f"{root}/lake", publish_required=True)
     return T.written_report(spark, written)
+
+
+# ---------------------------------------------------------------- current table
+
+
+def upsert_snapshot_into_current(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge every snapshot, one at a time, into a persistent current-products table."""
+    root = run_dir(spark, "upsert")
+    return CU.upsert_snapshots(tables.catalog_raw(spark, folder), root)
