@@ -14,9 +14,12 @@ from shelfline import catalog as C
 from shelfline import tables
 from shelfline.functions import export_date
 from shelfline.functions import flag_from_text, is_missing, normalize_text, number_from_text
+from shelfline.operators import brands as BR
+from shelfline.operators import classify as CL
 from shelfline.operators import history as H
 from shelfline.operators import quality
 from shelfline.operators import reports as R
+from shelfline.operators import similarity as SIM
 from shelfline.operators.cleaning import (
     cast_numeric,
     clean_catalog as clean_typed,
@@ -431,3 +434,43 @@ def upsert_snapshot_into_current(spark: SparkSession, folder: str) -> DataFrame:
     """Merge every snapshot, one at a time, into a persistent current-products table."""
     root = run_dir(spark, "upsert")
     return CU.upsert_snapshots(tables.catalog_raw(spark, folder), root)
+
+
+# ---------------------------------------------------------------- similarity, classification, aliases
+
+
+def near_duplicate_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Current products of one brand whose name tokens overlap by Jaccard >= 0.8, grouped."""
+    return SIM.near_duplicate_groups(latest_product_state(spark, folder))
+
+
+def category_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Suggested categories for held-out labeled products and for products exported without one.
+
+    Labels come from the current state of each product; ids ending in 0 are
+    held out of training to measure accuracy.
+    """
+    raw = tables.catalog_raw(spark, folder)
+    current = latest_product_state(spark, folder)
+    labeled = current.where(F.col("category").isNotNull()).select(
+        "id", "category", CL.product_text(F.col("name"), F.col("brand")).alias("text"),
+        (F.col("id") % 10 == 0).alias("held_out"))
+    model, labels = CL.train_category_model(labeled.where(~F.col("held_out")))
+    no_category = F.col("category").isNull() | (F.btrim(F.col("category")) == "")
+    latest_text = F.max_by(F.struct(F.col("name"), F.col("brand")), F.col(C.SNAPSHOT_COL))
+    unlabeled = (raw.where(F.col("id").isNotNull() & F.col("name").isNotNull())
+                 .groupBy("id").agg(F.bool_and(no_category).alias("_none"),
+                                    latest_text.alias("_t"))
+                 .where(F.col("_none"))
+                 .join(labeled.select("id"), "id", "left_anti")
+                 .select("id", CL.product_text(F.col("_t.name"), F.col("_t.brand")).alias("text"),
+                         F.lit(False).alias("held_out")))
+    rows = labeled.where(F.col("held_out")).select("id", "text", "held_out").unionByName(unlabeled)
+    return CL.predict_category(model, labels, rows).select("id", "held_out", "predicted_category")
+
+
+def brand_alias_resolution(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw brand spellings of both feeds mapped to one canonical brand each."""
+    spellings = tables.catalog_raw(spark, folder).select("brand").unionByName(
+        tables.catalog_raw_text(spark, folder).select("brand"))
+    return BR.resolve_aliases(spellings)
