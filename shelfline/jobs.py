@@ -453,7 +453,7 @@ def category_classifier(spark: SparkSession, folder: str) -> DataFrame:
     raw = tables.catalog_raw(spark, folder)
     current = latest_product_state(spark, folder)
     labeled = current.where(F.col("category").isNotNull()).select(
-        "id", "category", CL.product_text(F.col("name"), F.col("brand")).alias("text"),
+        "id", "category", CL.product_tokens(F.col("name"), F.col("brand")).alias("tokens"),
         (F.col("id") % 10 == 0).alias("held_out"))
     model, labels = CL.train_category_model(labeled.where(~F.col("held_out")))
     no_category = F.col("category").isNull() | (F.btrim(F.col("category")) == "")
@@ -463,9 +463,9 @@ def category_classifier(spark: SparkSession, folder: str) -> DataFrame:
                                     latest_text.alias("_t"))
                  .where(F.col("_none"))
                  .join(labeled.select("id"), "id", "left_anti")
-                 .select("id", CL.product_text(F.col("_t.name"), F.col("_t.brand")).alias("text"),
+                 .select("id", CL.product_tokens(F.col("_t.name"), F.col("_t.brand")).alias("tokens"),
                          F.lit(False).alias("held_out")))
-    rows = labeled.where(F.col("held_out")).select("id", "text", "held_out").unionByName(unlabeled)
+    rows = labeled.where(F.col("held_out")).select("id", "tokens", "held_out").unionByName(unlabeled)
     return CL.predict_category(model, labels, rows).select("id", "held_out", "predicted_category")
 
 
