@@ -1,8 +1,9 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs return, used as test oracles.
+"""Reference SQL (DuckDB dialect) stating what many jobs return, used as test oracles.
 
 ``processed_catalog.sql`` is the cleaning rule set as one SELECT over
-``catalog_raw``; files whose name starts with ``over_processed_`` read a
-relation named ``processed`` and are composed with it by ``with_processed``.
+``catalog_raw``. Files named ``over_<what>.sql`` read the shared relations of
+``catalog_views.sql`` (processed, latest_processed, reps, dated_reps,
+current) and are completed by ``with_views``.
 """
 
 from __future__ import annotations
@@ -17,10 +18,16 @@ def load(name: str) -> str:
     return (_HERE / f"{name}.sql").read_text()
 
 
-def with_processed(name: str, processed: str = "processed_catalog") -> str:
-    """``<name>.sql`` preceded by ``WITH processed AS (<processed>.sql)``."""
-    body = load(name).strip()
+def with_views(name: str) -> str:
+    """``<name>.sql`` preceded by the shared catalog relations."""
+    views = load("catalog_views").replace("{processed}", load("processed_catalog").strip())
+    views = "\n".join(line for line in views.splitlines() if not line.startswith("--"))
+    body = "\n".join(line for line in load(name).splitlines() if not line.startswith("--")).strip()
     if body.upper().startswith("WITH "):
-        body = ", " + body[5:]
-        return f"WITH processed AS ({load(processed).strip()})\n{body}"
-    return f"WITH processed AS ({load(processed).strip()})\n{body}"
+        return f"WITH {views.strip()},\n{body[5:]}"
+    return f"WITH {views.strip()}\n{body}"
+
+
+def with_processed(name: str) -> str:
+    """Alias of ``with_views``."""
+    return with_views(name)

@@ -1,19 +1,58 @@
-"""Jobs compared with DuckDB reference SQL over the sf0.01 tables."""
+"""Jobs compared with DuckDB reference SQL, over the sf0.01 tables and the odd tables."""
 
 import pytest
 
 from shelfline import jobs
-from shelfline.sql import load, with_processed
+from shelfline.sql import load, with_views
 from tests.compare import assert_same
 
-CASES = [
-    ("clean_catalog", lambda: load("processed_catalog")),
-    ("read_latest_snapshot", lambda: load("latest_raw_snapshot")),
-    ("validate_catalog", lambda: with_processed("over_processed_rule_report")),
-]
+TABLES = ["catalog_raw", "catalog_raw_text", "export_files"]
 
+CASES = {
+    "clean_catalog": lambda: load("processed_catalog"),
+    "clean_catalog_text": lambda: load("processed_text_feed"),
+    "read_latest_snapshot": lambda: load("latest_raw_snapshot"),
+    "validate_catalog": lambda: with_views("over_processed_rule_report"),
+    "quality_by_snapshot": lambda: with_views("over_rule_report_by_snapshot"),
+    "transform_latest_snapshot": lambda: with_views("over_latest_processed"),
+    "dim_brand": lambda: with_views("over_dim_brand"),
+    "dim_category": lambda: with_views("over_dim_category"),
+    "dim_product": lambda: with_views("over_dim_product"),
+    "fact_reviews": lambda: with_views("over_fact_reviews"),
+    "model_star_schema": lambda: with_views("over_star_schema_sizes"),
+    "latest_product_state": lambda: with_views("over_current_products"),
+    "upsert_snapshot_into_current": lambda: with_views("over_current_products"),
+    "category_price_stats": lambda: with_views("over_category_price_stats"),
+    "brand_scorecard": lambda: with_views("over_brand_scorecard"),
+    "discount_distribution": lambda: with_views("over_discount_buckets"),
+    "size_unit_mix_by_category": lambda: with_views("over_size_unit_mix"),
+    "brand_category_rollup": lambda: with_views("over_brand_category_rollup"),
+    "size_parse_audit": lambda: with_views("over_size_parse_audit"),
+    "late_arrivals": lambda: load("late_arrivals"),
+    "duplicate_id_conflicts": lambda: load("duplicate_id_conflicts"),
+    "spelling_variants": lambda: load("spelling_variants"),
+    "review_growth": lambda: with_views("over_review_growth"),
+    "price_change_events": lambda: with_views("over_price_changes"),
+    "promotion_runs": lambda: with_views("over_promotion_runs"),
+    "product_history_scd2": lambda: with_views("over_product_versions"),
+    "brand_daily_price_index": lambda: with_views("over_brand_daily_price_index"),
+    "top_products_per_category": lambda: with_views("over_top_products_per_category"),
+    "most_reviewed_products": lambda: with_views("over_most_reviewed"),
+    "ingredient_frequency": lambda: with_views("over_ingredient_frequency"),
+    "new_and_discontinued_products": lambda: load("new_and_discontinued_products"),
+    "text_feed_parse_failures": lambda: load("text_feed_parse_failures"),
+    "quarantine_rejected_rows": lambda: load("quarantined_rows"),
+}
 
-@pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_sql(spark, sf001, name, sql):
-    assert_same(getattr(jobs, name)(spark, sf001), sql(), sf001,
-                ["catalog_raw", "catalog_raw_text", "export_files"])
+SLOW = {"upsert_snapshot_into_current"}
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_sql_sf001(spark, sf001, name):
+    assert_same(getattr(jobs, name)(spark, sf001), CASES[name](), sf001, TABLES)
+
+
+@pytest.mark.parametrize("name", sorted(set(CASES) - SLOW))
+def test_job_matches_sql_odd(spark, data_root, name):
+    folder = f"{data_root}/odd"
+    assert_same(getattr(jobs, name)(spark, folder), CASES[name](), folder, TABLES)
