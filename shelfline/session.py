@@ -53,3 +53,24 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per Spark context).
+
+    Jobs that run Python code on executors (``mapInPandas``,
+    ``applyInPandasWithState``) call this; it zips the installed package and
+    adds it with ``addPyFile``, as ``--py-files`` would.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_shelfline_shipped", False):
+        return
+    import shutil
+    from pathlib import Path
+
+    pkg = Path(__file__).resolve().parent
+    out = Path(tempfile.mkdtemp(prefix="shelfline-pkg-"))
+    archive = shutil.make_archive(str(out / "shelfline"), "zip", root_dir=pkg.parent,
+                                  base_dir=pkg.name)
+    sc.addPyFile(archive)
+    sc._shelfline_shipped = True

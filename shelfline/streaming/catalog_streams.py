@@ -23,6 +23,7 @@ from shelfline.operators import quality
 from shelfline.operators.cleaning import clean_catalog
 from shelfline.plans.current import merge_into_current
 from shelfline.plans.refresh import extract_exports
+from shelfline.session import ship_package
 
 
 def read_arrivals(spark: SparkSession, source: str, schema: StructType | str,
@@ -131,6 +132,7 @@ def snapshot_counts_stream(spark: SparkSession, source: str, schema, counts: str
     its state dropped. Provisional counts are emitted as they change. The
     too-late rows go to their own sink.
     """
+    ship_package(spark)
     rows = with_lateness(read_arrivals(spark, source, schema, files_per_batch), allowed_hours)
     counted = (rows.select(C.LANDED_AT_COL, "snapshot_date", "too_late")
                .withWatermark(C.LANDED_AT_COL, "0 seconds")
