@@ -6,19 +6,19 @@ FROM (
          count(*) FILTER (WHERE brand IS NULL) AS unexpected_count FROM processed
   UNION ALL
   SELECT 'rating_between_0_and_5', 'rating', count(*),
-         count(*) FILTER (WHERE rating IS NULL OR isnan(rating)),
-         count(*) FILTER (WHERE NOT (rating IS NULL OR isnan(rating)) AND (rating < 0 OR rating > 5)) FROM processed
+         count(*) FILTER (WHERE rating IS NULL OR (CAST(rating AS VARCHAR) IN ('nan', '-nan'))),
+         count(*) FILTER (WHERE NOT (rating IS NULL OR (CAST(rating AS VARCHAR) IN ('nan', '-nan'))) AND (rating < 0 OR rating > 5)) FROM processed
   UNION ALL
   SELECT 'currentPrice_at_least_0', 'currentPrice', count(*),
-         count(*) FILTER (WHERE currentPrice IS NULL OR isnan(currentPrice)),
-         count(*) FILTER (WHERE NOT (currentPrice IS NULL OR isnan(currentPrice)) AND currentPrice < 0) FROM processed
+         count(*) FILTER (WHERE currentPrice IS NULL OR (CAST(currentPrice AS VARCHAR) IN ('nan', '-nan'))),
+         count(*) FILTER (WHERE NOT (currentPrice IS NULL OR (CAST(currentPrice AS VARCHAR) IN ('nan', '-nan'))) AND currentPrice < 0) FROM processed
   UNION ALL
   SELECT 'originalPrice_at_least_0', 'originalPrice', count(*),
-         count(*) FILTER (WHERE originalPrice IS NULL OR isnan(originalPrice)),
-         count(*) FILTER (WHERE NOT (originalPrice IS NULL OR isnan(originalPrice)) AND originalPrice < 0) FROM processed
+         count(*) FILTER (WHERE originalPrice IS NULL OR (CAST(originalPrice AS VARCHAR) IN ('nan', '-nan'))),
+         count(*) FILTER (WHERE NOT (originalPrice IS NULL OR (CAST(originalPrice AS VARCHAR) IN ('nan', '-nan'))) AND originalPrice < 0) FROM processed
   UNION ALL
   SELECT 'discount_percentage_is_float', 'discount_percentage', count(*),
-         count(*) FILTER (WHERE discount_percentage IS NULL OR isnan(discount_percentage)),
+         count(*) FILTER (WHERE discount_percentage IS NULL OR (CAST(discount_percentage AS VARCHAR) IN ('nan', '-nan'))),
          0 FROM processed
   UNION ALL
   SELECT 'category_not_null', 'category', count(*),

@@ -18,7 +18,7 @@ SELECT
   CASE WHEN regexp_matches(size, '(?i)ml') THEN 'ml'
        WHEN regexp_matches(size, '(?i)oz') THEN 'oz' END AS size_unit,
   CASE WHEN value_price IS NULL OR value_price = 0 THEN NULL
-       WHEN isnan((value_price - price) / value_price * 100) THEN (value_price - price) / value_price * 100
+       WHEN (CAST((value_price - price) / value_price * 100 AS VARCHAR) IN ('nan', '-nan')) THEN (value_price - price) / value_price * 100
        ELSE CAST(round(CAST(CAST((value_price - price) / value_price * 100 AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE)
   END AS discount_percentage,
   CASE WHEN love IS NULL OR love = 0 THEN NULL
@@ -26,5 +26,5 @@ SELECT
   END AS review_density
 FROM catalog_raw
 WHERE brand IS NOT NULL AND category IS NOT NULL
-  AND price IS NOT NULL AND NOT isnan(price)
-  AND rating IS NOT NULL AND NOT isnan(rating)
+  AND price IS NOT NULL AND NOT (CAST(price AS VARCHAR) IN ('nan', '-nan'))
+  AND rating IS NOT NULL AND NOT (CAST(rating AS VARCHAR) IN ('nan', '-nan'))

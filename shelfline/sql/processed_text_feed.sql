@@ -28,11 +28,11 @@ SELECT
   TRY_CAST(regexp_replace(size, '[^0-9.]', '', 'g') AS DOUBLE) AS size_value,
   CASE WHEN regexp_matches(size, '(?i)ml') THEN 'ml' WHEN regexp_matches(size, '(?i)oz') THEN 'oz' END AS size_unit,
   CASE WHEN value_d IS NULL OR value_d = 0 THEN NULL
-       WHEN isnan((value_d - price_d) / value_d * 100) OR isinf((value_d - price_d) / value_d * 100) THEN (value_d - price_d) / value_d * 100
+       WHEN (CAST((value_d - price_d) / value_d * 100 AS VARCHAR) IN ('nan', '-nan')) OR isinf((value_d - price_d) / value_d * 100) THEN (value_d - price_d) / value_d * 100
        ELSE CAST(round(CAST(CAST((value_d - price_d) / value_d * 100 AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) END AS discount_percentage,
   CASE WHEN liked_d IS NULL OR liked_d = 0 THEN NULL
-       WHEN isnan(reviews_d / liked_d) OR isinf(reviews_d / liked_d) THEN reviews_d / liked_d
+       WHEN (CAST(reviews_d / liked_d AS VARCHAR) IN ('nan', '-nan')) OR isinf(reviews_d / liked_d) THEN reviews_d / liked_d
        ELSE CAST(round(CAST(CAST(reviews_d / liked_d AS VARCHAR) AS DECIMAL(38, 18)), 3) AS DOUBLE) END AS review_density
 FROM n
 WHERE brand IS NOT NULL AND category IS NOT NULL
-  AND price_d IS NOT NULL AND NOT isnan(price_d) AND rating_d IS NOT NULL AND NOT isnan(rating_d)
+  AND price_d IS NOT NULL AND NOT (CAST(price_d AS VARCHAR) IN ('nan', '-nan')) AND rating_d IS NOT NULL AND NOT (CAST(rating_d AS VARCHAR) IN ('nan', '-nan'))
