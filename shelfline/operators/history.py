@@ -51,13 +51,21 @@ def merge_current(current: DataFrame, incoming: DataFrame, key: str = "id",
                   snapshot_col: str = C.SNAPSHOT_COL) -> DataFrame:
     """Merge processed rows into a current-state table, one row per key.
 
-    A newer snapshot wins; within one snapshot the tie rule decides. Both
-    steps are min/max aggregates, so the merge is commutative, associative
-    and idempotent: snapshots may be merged in any order, and any number of
-    times, with the same result.
+    A newer snapshot wins; within one snapshot the tie rule decides. The
+    incoming rows are first reduced to one representative per (key,
+    snapshot) by a partial aggregate; after that each key has at most one
+    current row plus one row per incoming snapshot, so the final pick is a
+    window over a handful of rows per key, with a single shuffle of the
+    current table. The merge is commutative, associative and idempotent:
+    snapshots may be merged in any order, and any number of times.
     """
-    both = current.unionByName(incoming.select(*current.columns))
-    return latest_per_key(representatives(both, key, snapshot_col), key, snapshot_col)
+    cols = current.columns
+    rest = [c for c in cols if c not in (key, snapshot_col)]
+    reps = representatives(incoming.select(*cols), key, snapshot_col)
+    both = current.unionByName(reps)
+    w = Window.partitionBy(key).orderBy(F.desc(snapshot_col), *[F.asc_nulls_last(c) for c in rest])
+    return (both.withColumn("_rank", F.row_number().over(w))
+                .where(F.col("_rank") == 1).drop("_rank"))
 
 
 def with_export_date(df: DataFrame, name: str = "snapshot_date") -> DataFrame:

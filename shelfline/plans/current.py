@@ -1,82 +1,94 @@
-"""A persistent current-products table, upserted snapshot by snapshot or batch by batch.
-
-The table is partitioned into hash buckets of the product id. A merge reads
-only the buckets the incoming rows touch (a broadcast semi-join of at most
-``buckets`` values, which Spark turns into partition pruning), merges them
-with the incoming rows, and replaces just those buckets with dynamic
-partition overwrite. Because a merge keeps, per id, the newest snapshot's
-row by a fixed tie rule, merging is idempotent and order-free: replaying a
-snapshot or a micro-batch after a failure cannot change the result.
+"""A persistent current-products table, merged snapshot by snapshot or batch by batch.
+
+The table lives in two slots, ``slot_a`` and ``slot_b``. A merge reads the
+slot named by the newest log entry, merges the incoming rows, overwrites the
+other slot, and only then appends a log entry naming that slot and what was
+merged. A stop at any point leaves the previous slot and log intact; the
+rerun repeats the merge. Since a merge keeps, per id, the newest snapshot's
+row by a fixed tie rule, merging is idempotent and order-free, so repeating
+a snapshot or a micro-batch cannot change the result. Each merge is one
+Spark job that never reads the path it writes.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline import catalog as C
 from shelfline.operators.cleaning import clean_catalog
 from shelfline.operators.history import merge_current
-from shelfline.session import shared_dir
-from shelfline.sources.storage import _jvm_fs, path_exists
+from shelfline.sources.storage import _jvm_fs, is_complete, path_exists
 
-BUCKETS = 16
+_ENTRY = re.compile(r"^(\d{10})-(a|b)-(.*)$")
 
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
+def _log_dir(root: str) -> str:
+    return f"{root.rstrip('/')}/_log"
 
 
-def read_current(spark: SparkSession, path: str) -> DataFrame:
-    """The current table without its bucket column."""
-    return spark.read.parquet(path).drop("bucket")
+def _log(spark: SparkSession, root: str) -> list[tuple[int, str, str]]:
+    """(sequence, slot, label) of every completed merge, oldest first."""
+    d = _log_dir(root)
+    if not path_exists(spark, d):
+        return []
+    fs, p = _jvm_fs(spark, d)
+    out = []
+    for status in fs.listStatus(p):
+        m = _ENTRY.match(status.getPath().getName())
+        if m:
+            out.append((int(m.group(1)), m.group(2), m.group(3)))
+    return sorted(out)
 
 
-def merge_into_current(processed: DataFrame, path: str, buckets: int = BUCKETS) -> None:
-    """Upsert processed rows into the current table at ``path`` (created on first use)."""
-    spark = processed.sparkSession
-    shared_dir(spark)
-    incoming = processed.where(F.col("id").isNotNull())
-    cols = incoming.columns
-    if path_exists(spark, path):
-        touched = incoming.select(_bucket(buckets).alias("bucket")).distinct()
-        current = (spark.read.parquet(path)
-                   .join(F.broadcast(touched), "bucket", "left_semi").select(*cols))
-    else:
-        current = incoming.limit(0)
-    merged = merge_current(current, incoming).withColumn("bucket", _bucket(buckets))
-    # Materialize before replacing the buckets this plan reads from.
-    merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(path))
+def merged_labels(spark: SparkSession, root: str) -> set[str]:
+    """Labels (snapshot names or batch ids) already merged into the table."""
+    return {label for _, _, label in _log(spark, root)}
 
 
-def _marker(root: str, snapshot: str) -> str:
-    return f"{root.rstrip('/')}/_merged/{snapshot}.done"
+def read_current(spark: SparkSession, root: str) -> DataFrame:
+    """The current table as of the newest completed merge."""
+    log = _log(spark, root)
+    if not log:
+        raise FileNotFoundError(f"no current table under {root}")
+    return spark.read.parquet(f"{root.rstrip('/')}/slot_{log[-1][1]}")
 
 
-def _touch(spark: SparkSession, path: str) -> None:
-    fs, p = _jvm_fs(spark, path)
+def merge_into_current(processed: DataFrame, root: str, label: str) -> None:
+    """Upsert processed rows into the current table under ``root`` (created on first use)."""
+    spark = processed.sparkSession
+    log = _log(spark, root)
+    incoming = processed.where(F.col("id").isNotNull())
+    if log:
+        slot = log[-1][1]
+        current = spark.read.parquet(f"{root.rstrip('/')}/slot_{slot}").select(*incoming.columns)
+        target, seq = ("b" if slot == "a" else "a"), log[-1][0] + 1
+    else:
+        current, target, seq = incoming.limit(0), "a", 1
+    out = f"{root.rstrip('/')}/slot_{target}"
+    merge_current(current, incoming).write.mode("overwrite").parquet(out)
+    if not is_complete(spark, out):
+        raise RuntimeError(f"merge into {out} did not complete")
+    fs, p = _jvm_fs(spark, f"{_log_dir(root)}/{seq:010d}-{target}-{label}")
     fs.create(p, True).close()
 
 
-def upsert_snapshots(raw: DataFrame, root: str, buckets: int = BUCKETS,
-                     order: list[str] | None = None) -> DataFrame:
-    """Merge each snapshot of a landed raw table into ``<root>/current``, one at a time.
+def upsert_snapshots(raw: DataFrame, root: str, order: list[str] | None = None) -> DataFrame:
+    """Merge each snapshot of a landed raw table into the current table, one at a time.
 
-    A marker per merged snapshot records progress, so a restart resumes with
-    the next unmerged snapshot; re-merging a snapshot changes nothing anyway.
-    ``order`` fixes the merge order (default: name order); any order gives
-    the same table.
+    The log records every merged snapshot, so a restart resumes with the next
+    unmerged one. ``order`` fixes the merge order (default: name order); any
+    order gives the same table.
     """
     spark = raw.sparkSession
-    path = f"{root.rstrip('/')}/current"
     names = order if order is not None else sorted(
         r[0] for r in raw.select(C.SNAPSHOT_COL).distinct().collect())
+    done = merged_labels(spark, root)
     for name in names:
-        if path_exists(spark, _marker(root, name)):
+        if name in done:
             continue
         rows = clean_catalog(raw.where(F.col(C.SNAPSHOT_COL) == F.lit(name)))
-        merge_into_current(rows, path, buckets)
-        _touch(spark, _marker(root, name))
-    return read_current(spark, path)
+        merge_into_current(rows, root, name)
+    return read_current(spark, root)

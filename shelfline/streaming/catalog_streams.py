@@ -190,11 +190,11 @@ def read_quality(spark: SparkSession, results: str) -> DataFrame:
 
 def upsert_stream(spark: SparkSession, source: str, schema, current: str, checkpoint: str,
                   files_per_batch: int | None = 1) -> StreamingQuery:
-    """Merge every micro-batch of cleaned rows into the persistent current-products table."""
+    """Merge every micro-batch of cleaned rows into the persistent current-products table under ``current``."""
     rows = clean_catalog(read_arrivals(spark, source, schema, files_per_batch))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        merge_into_current(batch, current)
+        merge_into_current(batch, current, f"batch_{batch_id}")
 
     return (rows.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())

@@ -11,7 +11,7 @@ from shelfline.operators.cleaning import clean_catalog
 from shelfline.operators.history import latest_product_state
 from shelfline.operators.quality import QualityGateError
 from shelfline.operators.similarity import near_duplicate_groups
-from shelfline.plans.current import upsert_snapshots
+from shelfline.plans.current import merge_into_current, read_current, upsert_snapshots
 from shelfline.plans.transform import transform_snapshot
 from shelfline.sources.storage import read_dataset, write_dataset
 from tests.edge_rows import EDGE_ROWS, EDGE_SCHEMA
@@ -102,10 +102,13 @@ def test_upsert_in_any_order_equals_latest_state(spark, scratch):
     raw = _snapshots(spark).where(F.col("id") != 2)
     expected = {tuple(r) for r in latest_product_state(clean_catalog(raw)).collect()}
     names = ["raw_export_2025-03-03", "raw_export_2025-03-01", "raw_export_2025-03-02"]
-    got = upsert_snapshots(raw, f"{scratch}/a", buckets=4, order=names)
+    got = upsert_snapshots(raw, f"{scratch}/a", order=names)
     assert {tuple(r) for r in got.select(*got.columns).collect()} == expected
-    again = upsert_snapshots(raw, f"{scratch}/a", buckets=4, order=names[:1])
+    again = upsert_snapshots(raw, f"{scratch}/a", order=names[:1])
     assert {tuple(r) for r in again.collect()} == expected
+    # A merge repeated after the log says it is done (a stop before the log entry) changes nothing.
+    merge_into_current(clean_catalog(raw.where(F.col("snapshot") == names[0])), f"{scratch}/a", "again")
+    assert {tuple(r) for r in read_current(spark, f"{scratch}/a").collect()} == expected
 
 
 def test_failed_gate_leaves_earlier_output(spark, scratch):
