@@ -1,6 +1,8 @@
 """Column-level functions: pure expressions over Spark built-ins."""
 
 from shelfline.functions.numbers import (
+    discount_percentage,
+    review_density,
     flag_from_number,
     flag_from_text,
     number_from_text,
@@ -16,9 +18,13 @@ from shelfline.functions.text import (
     normalize_text,
     strip_whitespace,
     trim_spaces,
+    trim_text,
 )
 
 __all__ = [
+    "discount_percentage",
+    "review_density",
+    "trim_text",
     "export_date",
     "flag_from_number",
     "flag_from_text",

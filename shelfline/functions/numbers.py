@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfline.catalog import FALSE_WORDS, TRUE_WORDS
+from shelfline.catalog import DENSITY_SCALE, DISCOUNT_SCALE, FALSE_WORDS, TRUE_WORDS
 from shelfline.functions.text import _col, strip_whitespace
 
 # An optionally signed decimal with optional exponent, or NaN / Infinity in any case.
@@ -80,3 +80,13 @@ def flag_from_text(c: Column | str) -> Column:
     return (F.when(t.isin(*TRUE_WORDS), F.lit(True))
             .when(t.isin(*FALSE_WORDS), F.lit(False))
             .otherwise(F.lit(None).cast("boolean")))
+
+
+def discount_percentage(original: Column | str, current: Column | str) -> Column:
+    """Catalog discount: ``(original - current) / original * 100`` to 2 places; null for 0 or null."""
+    return ratio_percent(original, current, DISCOUNT_SCALE)
+
+
+def review_density(reviews: Column | str, liked: Column | str) -> Column:
+    """Reviews per love, to 3 places; null when loves are 0 or null."""
+    return rounded_ratio(reviews, liked, DENSITY_SCALE)

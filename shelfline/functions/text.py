@@ -16,6 +16,11 @@ def trim_spaces(c: Column | str) -> Column:
     return F.btrim(_col(c), F.lit(" "))
 
 
+def trim_text(c: Column | str) -> Column:
+    """Trim a display text (the product name) of U+0020 spaces, keeping its case."""
+    return trim_spaces(c)
+
+
 def normalize_text(c: Column | str) -> Column:
     """Trim U+0020 spaces, then lower-case: the grouping form of brand and category."""
     return F.lower(trim_spaces(c))

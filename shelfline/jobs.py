@@ -12,8 +12,13 @@ from pyspark.sql import functions as F
 
 from shelfline import catalog as C
 from shelfline import tables
-from shelfline.functions import export_date
-from shelfline.functions import flag_from_text, is_missing, normalize_text, number_from_text
+from shelfline.functions import (
+    export_date,
+    flag_from_text,
+    is_missing,
+    normalize_text,
+    number_from_text,
+)
 from shelfline.operators import brands as BR
 from shelfline.operators import classify as CL
 from shelfline.operators import history as H
@@ -27,6 +32,7 @@ from shelfline.operators.cleaning import (
     rename_columns,
     unify_feeds,
 )
+from shelfline.operators.limits import stable_sample
 from shelfline.plans import current as CU
 from shelfline.plans import refresh as RF
 from shelfline.plans import transform as T
@@ -132,10 +138,7 @@ def validation_sample(spark: SparkSession, folder: str) -> DataFrame:
     Rows are ordered by a hash of all their values (ties by the values) and
     the first 5,000 are taken with a per-task top-k, so no task holds more.
     """
-    processed = transform_latest_snapshot(spark, folder)
-    cols = processed.columns
-    return (processed.orderBy(F.xxhash64(*cols), *[F.asc_nulls_last(c) for c in cols])
-            .limit(5000))
+    return stable_sample(transform_latest_snapshot(spark, folder), 5000)
 
 
 def _model(spark: SparkSession, folder: str) -> tuple[str, list[T.WrittenDataset]]:
@@ -192,13 +195,6 @@ def publish_processed(spark: SparkSession, folder: str) -> DataFrame:
     return T.written_report(spark, [result])
 
 
-# ---------------------------------------------------------------- dates
-
-
-def snapshot_date_col() -> F.Column:
-    return export_date(C.SNAPSHOT_COL)
-
-
 # ---------------------------------------------------------------- history
 
 
@@ -335,7 +331,7 @@ def fact_reviews_daily(spark: SparkSession, folder: str) -> DataFrame:
     alone with dynamic partition overwrite, leaving every other date as it was.
     """
     processed = clean_catalog(spark, folder)
-    fact = processed.select(snapshot_date_col().alias("snapshot_date"),
+    fact = processed.select(export_date(C.SNAPSHOT_COL).alias("snapshot_date"),
                             F.col("id").alias("product_id"), "rating", "number_of_reviews",
                             "liked", "review_density")
     path = f"{run_dir(spark, 'fact_daily')}/fact_reviews_daily"

@@ -17,12 +17,12 @@ from pyspark.sql.types import DoubleType, FloatType, StringType
 
 from shelfline import catalog as C
 from shelfline.functions import (
+    discount_percentage,
     flag_from_number,
     flag_from_text,
     normalize_text,
     number_from_text,
-    ratio_percent,
-    rounded_ratio,
+    review_density,
     size_unit,
     size_value,
     trim_spaces,
@@ -101,8 +101,8 @@ def derive_measures(df: DataFrame) -> DataFrame:
     return df.withColumns({
         "size_value": size_value("size"),
         "size_unit": size_unit("size"),
-        "discount_percentage": ratio_percent("originalPrice", "currentPrice", C.DISCOUNT_SCALE),
-        "review_density": rounded_ratio("number_of_reviews", "liked", C.DENSITY_SCALE),
+        "discount_percentage": discount_percentage("originalPrice", "currentPrice"),
+        "review_density": review_density("number_of_reviews", "liked"),
     })
 
 

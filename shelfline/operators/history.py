@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfline import catalog as C
 from shelfline.functions import export_date, rounded_ratio
-from shelfline.operators.modeling import first_per_key, order_key
+from shelfline.operators.modeling import first_per_key
 
 TRACKED = ("brand", "category", "name", "size_value", "size_unit", "currentPrice", "originalPrice")
 

@@ -79,6 +79,17 @@ def dense_key(values: DataFrame, col: str, key: str,
             .select(col, (F.col("_offset") + F.col("_local")).cast("bigint").alias(key)))
 
 
+def surrogate_key(df: DataFrame, order_by: str, name: str) -> DataFrame:
+    """Distinct values of ``order_by`` with a dense 0-based key ``name`` in code-point order, null last."""
+    return dense_key(df, order_by, name)
+
+
+def dedupe_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] | None = None) -> DataFrame:
+    """One row per ``keys``: the first by ``order_by`` (default: all other columns), nulls last."""
+    order = list(order_by) if order_by else [c for c in df.columns if c not in keys]
+    return first_per_key(df, keys, order).select(*df.columns)
+
+
 def build_dimension(df: DataFrame, source_col: str, name_col: str, key_col: str,
                     single_task_limit: int = SINGLE_TASK_KEY_LIMIT) -> DataFrame:
     """Distinct normalized values of ``source_col`` with a dense surrogate key."""

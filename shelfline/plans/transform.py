@@ -12,7 +12,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfline import catalog as C
 from shelfline.operators.cleaning import clean_catalog
@@ -102,11 +101,3 @@ def publish_dataset(spark: SparkSession, source_path: str, uri: str | None, data
         return None
     target = f"{uri.rstrip('/')}/{dataset}"
     return WrittenDataset(dataset, target, read_dataset(spark, target).count())
-
-
-def empty_report(spark: SparkSession, name_col: str = "dataset") -> DataFrame:
-    return spark.createDataFrame([], f"{name_col} string, row_count bigint")
-
-
-def count_rows(df: DataFrame) -> int:
-    return df.select(F.count(F.lit(1))).first()[0]

@@ -62,6 +62,15 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     return _typed(records, inferred, schema)
 
 
+def read_csv_any_encoding(spark: SparkSession, path: str) -> DataFrame:
+    """Read a CSV file as UTF-8 when every byte sequence is valid, else as ISO-8859-1.
+
+    The encoding decision is made per file inside ``read_csv``; this name
+    states that no encoding needs to be given.
+    """
+    return read_csv(spark, path)
+
+
 def ingest_report(records: DataFrame) -> DataFrame:
     """Per file: table name, status, encoding, rows and columns."""
     return X.load_report(records)

@@ -55,6 +55,11 @@ def write_dataset(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return path
 
 
+def write_parquet(df: DataFrame, path: str) -> str:
+    """Replace the Parquet dataset at ``path`` with ``df``; returns the path."""
+    return write_dataset(df, path)
+
+
 def zone_entries(spark: SparkSession, zone: str, prefix: str = "") -> list[str]:
     """Names of the data-bearing entries of a zone (those holding a Parquet file).
 

@@ -135,3 +135,21 @@ def test_schema_drift(spark):
     assert r["duplicate_columns"] == ["exclusive"]
     assert "name" in r["missing_columns"] and "id" not in r["missing_columns"]
     assert r["same_order"] is False
+
+
+def test_refresh_from_folder(spark, scratch):
+    from shelfline.plans.refresh import refresh_catalog
+
+    # An invented two-row export with the raw columns the cleaning needs.
+    header = "id,brand,category,name,size,rating,number_of_reviews,love,price,value_price,exclusive"
+    body = "1, Acme ,Perfume,Rose,50 mL,4.5,10,200,80,100,0\n2,Birch,Mask,Kit,1 oz,4,1,0,12,,1\n"
+    os.makedirs(f"{scratch}/csv")
+    with open(f"{scratch}/csv/catalog.csv", "w") as f:
+        f.write(header + "\n" + body)
+    out = refresh_catalog(spark, f"{scratch}/csv", f"{scratch}/root", publish_uri=f"{scratch}/lake",
+                          publish_required=True)
+    assert set(out) == {"raw_catalog", "processed_raw_catalog", "dim_brand", "dim_category",
+                        "dim_product", "fact_reviews"}
+    assert out["processed_raw_catalog"].count() == 2
+    assert sorted(r["brand_name"] for r in out["dim_brand"].collect()) == ["acme", "birch"]
+    assert spark.read.parquet(f"{scratch}/lake/fact_reviews").count() == 2

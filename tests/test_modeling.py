@@ -49,3 +49,14 @@ def test_first_per_key_puts_nulls_last_and_nan_above_numbers(spark):
     df = spark.createDataFrame(rows, "k int, s string, x double")
     got = {r["k"]: (r["s"], r["x"]) for r in first_per_key(df, ["k"], ["s", "x"]).collect()}
     assert got == {1: ("a", 2.0), 2: (None, 3.0)}
+
+
+def test_dedupe_by_key_and_head(spark):
+    from shelfline.operators.limits import head
+    from shelfline.operators.modeling import dedupe_by_key, surrogate_key
+
+    df = spark.createDataFrame([(1, "b"), (1, "a"), (2, None), (3, "c")], "k int, v string")
+    assert sorted(tuple(r) for r in dedupe_by_key(df, ["k"]).collect()) == [(1, "a"), (2, None), (3, "c")]
+    assert [r["k"] for r in head(df, 2, order_by=["v"]).collect()] == [1, 1]
+    keys = {r["v"]: r["key"] for r in surrogate_key(df, "v", "key").collect()}
+    assert keys == {"a": 0, "b": 1, "c": 2, None: 3}
