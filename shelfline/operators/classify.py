@@ -16,7 +16,7 @@ from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HASH_FEATURES = 1 << 16
+HASH_FEATURES = 1 << 14
 
 
 def product_tokens(name: Column, brand: Column) -> Column:
@@ -37,7 +37,7 @@ def train_category_model(labeled: DataFrame, tokens: str = "tokens", label: str
         StringIndexer(inputCol=label, outputCol="_label", stringOrderType="alphabetAsc"),
         HashingTF(inputCol=tokens, outputCol="_tf", numFeatures=HASH_FEATURES),
         LogisticRegression(featuresCol="_tf", labelCol="_label", predictionCol="_pred",
-                           family="multinomial", maxIter=100, regParam=0.001),
+                           family="multinomial", maxIter=30, regParam=0.001),
     ]
     model = Pipeline(stages=stages).fit(labeled)
     return model, model.stages[0].labels
