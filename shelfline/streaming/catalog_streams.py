@@ -204,7 +204,7 @@ LISTING_SCHEMA = "path string, modification_time timestamp, length bigint, conte
 
 
 def land_exports_stream(spark: SparkSession, source: str, root: str, checkpoint: str,
-                        files_per_batch: int | None = 1) -> StreamingQuery:
+                        files_per_batch: int | None = None) -> StreamingQuery:
     """Land export files as they arrive (rows of a file listing), each exactly once.
 
     Each micro-batch runs the extract step on its files, landing
