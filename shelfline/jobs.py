@@ -98,16 +98,17 @@ def _typed_for_quarantine(raw: DataFrame) -> DataFrame:
 def quarantine_rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Raw rows that cleaning drops or that break a range rule, with sorted reasons.
 
-    The quarantine table is written; the remaining good rows flow on unchanged.
+    The quarantine table and the remaining good rows (cleaned, unchanged) are
+    both written; the quarantine table is returned.
     """
     raw = tables.catalog_raw(spark, folder)
-    typed = _typed_for_quarantine(raw)
-    flagged = typed.select(C.SNAPSHOT_COL, C.LANDED_AT_COL, "id", "name",
-                           quality.quarantine_reasons(typed).alias("reasons"))
-    quarantined = flagged.where(F.size("reasons") > 0)
-    path = f"{run_dir(spark, 'quarantine')}/quarantine"
-    write_dataset(quarantined, path)
-    return read_dataset(spark, path)
+    passing, set_aside = quality.split_quarantine(
+        _typed_for_quarantine(raw), [C.SNAPSHOT_COL, C.LANDED_AT_COL, "id", "name"])
+    root = run_dir(spark, "quarantine")
+    write_dataset(set_aside, f"{root}/quarantine")
+    good = clean_typed(passing.withColumnsRenamed({v: k for k, v in C.RENAMES.items()}))
+    write_dataset(good, f"{root}/processed_passing")
+    return read_dataset(spark, f"{root}/quarantine")
 
 
 # ---------------------------------------------------------------- transform, model, publish

@@ -192,3 +192,17 @@ def quarantine_reasons(typed: DataFrame) -> Column:
         ranged.append(F.when(~any_missing & bad, F.lit(reason)))
     arr = F.array(*missing, *ranged)
     return F.array_sort(F.filter(arr, lambda x: x.isNotNull()))
+
+
+def split_quarantine(typed: DataFrame, keep: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split renamed, numerically typed rows into (passing rows, set-aside rows with reasons).
+
+    Passing rows are those with no reason at all; the set-aside rows keep the
+    ``keep`` columns plus a sorted ``reasons`` array. Both are one projection
+    of the same scan, with no shuffle.
+    """
+    flagged = typed.withColumn("_reasons", quarantine_reasons(typed))
+    passing = flagged.where(F.size("_reasons") == 0).drop("_reasons")
+    set_aside = (flagged.where(F.size("_reasons") > 0)
+                 .select(*keep, F.col("_reasons").alias("reasons")))
+    return passing, set_aside

@@ -68,3 +68,17 @@ def test_one_bad_row_after_many_good_fails_the_gate(spark):
 def test_grouped_report_has_six_rows_per_group(spark):
     df = spark.createDataFrame(F3_ROWS, F3_SCHEMA)
     assert rule_report(df, by=["category"]).count() == 12  # groups: "x" and null
+
+
+def test_split_quarantine_passes_good_rows(spark):
+    from shelfline.operators.quality import split_quarantine
+    from tests.edge_rows import EDGE_ROWS, EDGE_SCHEMA
+
+    raw = spark.createDataFrame(EDGE_ROWS, EDGE_SCHEMA)
+    typed = raw.withColumnsRenamed({"price": "currentPrice", "value_price": "originalPrice",
+                                    "love": "liked"})
+    passing, set_aside = split_quarantine(typed, ["id", "name"])
+    reasons = {r["id"]: r["reasons"] for r in set_aside.collect()}
+    assert reasons == {6: ["brand_missing"], 7: ["category_missing"], 8: ["rating_missing"],
+                       9: ["price_missing"], 10: ["price_missing"], 11: ["rating_missing"]}
+    assert sorted(r["id"] for r in passing.collect()) == [1, 2, 3, 4, 4, 5]
