@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what many jobs return, used as test oracles.
+"""DuckDB SQL stating what many jobs return; the tests compare each job with it.
 
 ``processed_catalog.sql`` is the cleaning rule set as one SELECT over
 ``catalog_raw``. Files named ``over_<what>.sql`` read the shared relations of

@@ -1,4 +1,4 @@
-"""Jobs compared with DuckDB reference SQL, over the sf0.01 tables and the odd tables."""
+"""Jobs compared with DuckDB SQL stating their results, over the sf0.01 and odd tables."""
 
 import pytest
 
