@@ -162,6 +162,11 @@ def profile_columns(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return grouped.agg(F.array(*structs).alias("_p")).select(*by, F.inline("_p"))
 
 
+def profile_table(df: DataFrame) -> DataFrame:
+    """One row per column of the whole table: position, type, row count and null count."""
+    return profile_columns(df)
+
+
 # Reasons a raw row is set aside, tested on the raw values.
 MISSING_REASONS = (("brand", "brand_missing"), ("category", "category_missing"),
                    ("currentPrice", "price_missing"), ("rating", "rating_missing"))

@@ -56,3 +56,23 @@ def test_job_matches_sql_sf001(spark, sf001, name):
 def test_job_matches_sql_odd(spark, data_root, name):
     folder = f"{data_root}/odd"
     assert_same(getattr(jobs, name)(spark, folder), CASES[name](), folder, TABLES)
+
+
+@pytest.mark.parametrize("name", ["clean_catalog", "clean_catalog_text", "validate_catalog",
+                                  "price_change_events", "discount_distribution"])
+def test_job_matches_sql_without_ansi(spark, sf001, name):
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        assert_same(getattr(jobs, name)(spark, sf001), CASES[name](), sf001, TABLES)
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
+
+
+def test_profile_table_counts_every_column(spark, sf001):
+    from shelfline.operators.quality import profile_table
+
+    raw = spark.read.parquet(f"{sf001}/catalog_raw.parquet")
+    rows = profile_table(raw).collect()
+    assert [r["column_name"] for r in rows] == raw.columns
+    assert {r["row_count"] for r in rows} == {raw.count()}
+    assert next(r for r in rows if r["column_name"] == "id")["null_count"] == raw.where("id is null").count()
