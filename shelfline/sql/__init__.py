@@ -28,6 +28,19 @@ def with_views(name: str) -> str:
     return f"WITH {views.strip()}\n{body}"
 
 
-def with_processed(name: str) -> str:
-    """Alias of ``with_views``."""
-    return with_views(name)
+def with_text_feed(name: str) -> str:
+    """``with_views`` with the text feed's processed SELECT in place of ``PROCESSED_TEXT``."""
+    text = "\n".join(line for line in load("processed_text_feed").splitlines()
+                     if not line.startswith("--")).strip()
+    return with_views(name).replace("PROCESSED_TEXT", text)
+
+
+def profile_by_snapshot_sql(columns: list[tuple[str, str]]) -> str:
+    """Per snapshot and column of catalog_raw: position, type name, rows and nulls."""
+    parts = [
+        f"SELECT snapshot, '{c}' AS column_name, {i} AS position, '{t}' AS data_type, "
+        f"count(*) AS row_count, count(*) FILTER (WHERE \"{c}\" IS NULL) AS null_count "
+        f"FROM catalog_raw GROUP BY snapshot"
+        for i, (c, t) in enumerate(columns, start=1)
+    ]
+    return "\nUNION ALL\n".join(parts)

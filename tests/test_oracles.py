@@ -3,7 +3,8 @@
 import pytest
 
 from shelfline import jobs
-from shelfline.sql import load, with_views
+from shelfline import catalog as C
+from shelfline.sql import load, profile_by_snapshot_sql, with_text_feed, with_views
 from tests.compare import assert_same
 
 TABLES = ["catalog_raw", "catalog_raw_text", "export_files"]
@@ -42,6 +43,15 @@ CASES = {
     "new_and_discontinued_products": lambda: load("new_and_discontinued_products"),
     "text_feed_parse_failures": lambda: load("text_feed_parse_failures"),
     "quarantine_rejected_rows": lambda: load("quarantined_rows"),
+    "unified_processed_catalog": lambda: with_text_feed("over_unified_feeds"),
+    "transform_latest_text_snapshot": lambda: with_text_feed("over_latest_text_processed"),
+    "gate_verdict_by_snapshot": lambda: with_views("over_gate_verdicts"),
+    "publish_processed": lambda: with_views("over_published_count"),
+    "fact_reviews_daily": lambda: with_views("over_daily_fact"),
+    "snapshot_row_reconciliation": lambda: load("snapshot_reconciliation"),
+    "profile_by_snapshot": lambda: profile_by_snapshot_sql(
+        [(C.SNAPSHOT_COL, "string"), (C.LANDED_AT_COL, "timestamp")]
+        + [(c, C.RAW_TYPES[c]) for c in C.RAW_COLUMNS]),
 }
 
 SLOW = {"upsert_snapshot_into_current"}
