@@ -153,3 +153,73 @@ def test_refresh_from_folder(spark, scratch):
     assert out["processed_raw_catalog"].count() == 2
     assert sorted(r["brand_name"] for r in out["dim_brand"].collect()) == ["acme", "birch"]
     assert spark.read.parquet(f"{scratch}/lake/fact_reviews").count() == 2
+
+
+NULLS = {"", "NA", "N/A", "NULL", "NaN", "null", "#N/A", "None", "n/a", "nan"}
+
+
+def _records(content):
+    try:
+        text = bytes(content).decode("utf-8")
+    except UnicodeDecodeError:
+        text = bytes(content).decode("iso-8859-1")
+    text = text.removeprefix("\ufeff")
+    out, reader = [], csv.reader(io.StringIO(text, newline=""), strict=True)
+    try:
+        for row in reader:
+            if row:
+                out.append(row)
+    except csv.Error:
+        out.append(None)
+    return out
+
+
+def _infer(values):
+    import re
+
+    vals = [v for v in values if v is not None and v not in NULLS]
+    if not vals:
+        return "double"
+    if all(re.fullmatch(r"[+-]?\d+", v) for v in vals):
+        return "bigint"
+    if all(re.fullmatch(r"[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:inf|infinity))", v) for v in vals):
+        return "double"
+    if all(v in ("True", "False", "true", "false", "TRUE", "FALSE") for v in vals):
+        return "boolean"
+    return "string"
+
+
+def _export_files(sf001):
+    con = duckdb.connect()
+    return con.execute(f"SELECT path, content FROM '{sf001}/export_files.parquet' "
+                       "WHERE suffix(path, '.csv') AND length > 0").fetchall()
+
+
+def test_record_errors_match_brute_force(spark, sf001):
+    expected = set()
+    for path, content in _export_files(sf001):
+        recs = _records(content)
+        header = recs[0]
+        for i, r in enumerate(recs[1:], start=1):
+            if r is None:
+                expected.add((path, i, None, len(header), "bad_quote"))
+                break
+            if len(r) != len(header):
+                expected.add((path, i, len(r), len(header), "long" if len(r) > len(header) else "short"))
+    from shelfline import jobs
+    got = {tuple(r) for r in jobs.csv_record_errors(spark, sf001).collect()}
+    assert got == expected
+
+
+def test_type_inference_matches_brute_force(spark, sf001):
+    expected = set()
+    for path, content in _export_files(sf001):
+        recs = _records(content)
+        header, body = recs[0], recs[1:]
+        if any(r is None or len(r) > len(header) for r in body):
+            continue
+        for i, name in enumerate(header):
+            expected.add((path, i + 1, name, _infer([r[i] if i < len(r) else None for r in body])))
+    from shelfline import jobs
+    got = {tuple(r) for r in jobs.csv_type_inference(spark, sf001).collect()}
+    assert got == expected
