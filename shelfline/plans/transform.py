@@ -17,7 +17,13 @@ from shelfline import catalog as C
 from shelfline.operators.cleaning import clean_catalog
 from shelfline.operators.modeling import build_dimension, dim_product, fact_reviews, lookup_keys
 from shelfline.operators.quality import CATALOG_RULES, quality_gate
-from shelfline.sources.storage import publish, read_dataset, rows_of_latest, write_dataset
+from shelfline.sources.storage import (
+    publish,
+    read_dataset,
+    rows_of_latest,
+    write_counted,
+    write_dataset,
+)
 
 
 @dataclass
@@ -59,7 +65,8 @@ def build_star_schema(processed: DataFrame, model_zone: str) -> list[WrittenData
     """Write dim_brand, dim_category, dim_product and fact_reviews together.
 
     Products get their keys by joining the dimensions as written, so the keys
-    in dim_product always equal the stored dimensions.
+    in dim_product always equal the stored dimensions. Row counts are observed
+    during each write.
     """
     spark = processed.sparkSession
     zone = model_zone.rstrip("/")
@@ -70,10 +77,8 @@ def build_star_schema(processed: DataFrame, model_zone: str) -> list[WrittenData
         (C.DIM_CATEGORY, "category", "category_name", "category_id"),
     ):
         path = f"{zone}/{table}"
-        write_dataset(build_dimension(processed, src, name_col, key_col), path)
-        stored = read_dataset(spark, path)
-        n = stored.count()
-        dims[src] = (stored, name_col, key_col, n)
+        n = write_counted(build_dimension(processed, src, name_col, key_col), path)
+        dims[src] = (read_dataset(spark, path), name_col, key_col, n)
         out.append(WrittenDataset(table, path, n))
     keyed = processed
     for src, (stored, name_col, key_col, n) in dims.items():
@@ -81,8 +86,7 @@ def build_star_schema(processed: DataFrame, model_zone: str) -> list[WrittenData
     for table, frame in ((C.DIM_PRODUCT, dim_product(keyed)),
                          (C.FACT_REVIEWS, fact_reviews(processed))):
         path = f"{zone}/{table}"
-        write_dataset(frame, path)
-        out.append(WrittenDataset(table, path, read_dataset(spark, path).count()))
+        out.append(WrittenDataset(table, path, write_counted(frame, path)))
     return out
 
 

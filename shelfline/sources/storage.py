@@ -55,6 +55,19 @@ def write_dataset(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return path
 
 
+def write_counted(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
+    """Replace the dataset at ``path`` and return its row count, observed during the write.
+
+    The count is an observed metric of the write itself, so no second job
+    reads the written files.
+    """
+    from pyspark.sql import Observation
+
+    obs = Observation("rows_written")
+    write_dataset(df.observe(obs, F.count(F.lit(1)).alias("rows")), path, partition_by)
+    return int(obs.get["rows"])
+
+
 def write_parquet(df: DataFrame, path: str) -> str:
     """Replace the Parquet dataset at ``path`` with ``df``; returns the path."""
     return write_dataset(df, path)
