@@ -223,3 +223,21 @@ def test_type_inference_matches_brute_force(spark, sf001):
     from shelfline import jobs
     got = {tuple(r) for r in jobs.csv_type_inference(spark, sf001).collect()}
     assert got == expected
+
+
+def test_extract_without_csv_paths_raises(spark, scratch):
+    listing = spark.createDataFrame([("drop/notes.txt", bytearray(b"x")), ("drop/A.CSV", bytearray(b"a\n1\n"))],
+                                    "path string, content binary")
+    with pytest.raises(FileNotFoundError):
+        extract_exports(listing, f"{scratch}/raw", f"{scratch}/_st/records")
+
+
+def test_refresh_raises_when_no_file_loads(spark, scratch):
+    from shelfline.plans.refresh import daily_refresh
+
+    listing = spark.createDataFrame([("drop/long.csv", bytearray(FILES["long.csv"])),
+                                     ("drop/empty.csv", bytearray(b""))],
+                                    "path string, content binary")
+    with pytest.raises(FileNotFoundError):
+        daily_refresh(listing, f"{scratch}/root", f"{scratch}/lake", publish_required=True)
+    assert not os.path.exists(f"{scratch}/root/processed")
