@@ -181,6 +181,7 @@ def quality_stream(spark: SparkSession, source: str, schema, results: str, check
 
 
 def read_quality(spark: SparkSession, results: str) -> DataFrame:
+    """Latest rule counts per (snapshot, rule) from the quality output."""
     latest = latest_per_key(spark.read.parquet(results), [C.SNAPSHOT_COL, "rule"])
     return latest.select(C.SNAPSHOT_COL, *quality.REPORT_COLUMNS)
 
@@ -190,7 +191,10 @@ def read_quality(spark: SparkSession, results: str) -> DataFrame:
 
 def upsert_stream(spark: SparkSession, source: str, schema, current: str, checkpoint: str,
                   files_per_batch: int | None = 1) -> StreamingQuery:
-    """Merge every micro-batch of cleaned rows into the persistent current-products table under ``current``."""
+    """Merge every micro-batch of cleaned rows into the persistent current-products table.
+
+    ``current`` is the table's root folder (see ``shelfline.plans.current``).
+    """
     rows = clean_catalog(read_arrivals(spark, source, schema, files_per_batch))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -215,16 +219,22 @@ def land_exports_stream(spark: SparkSession, source: str, root: str, checkpoint:
     root = root.rstrip("/")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if batch.where(F.col("path").endswith(".csv")).limit(1).count() == 0:
-            return
-        extracted = extract_exports(batch, f"{root}/raw",
-                                    f"{root}/_staging/batch_{batch_id}/records")
-        write_batch(extracted.report, f"{root}/_reports", batch_id)
+        # The batch is read several times by the extract step; keep it for the batch only.
+        batch.persist()
+        try:
+            if batch.where(F.col("path").endswith(".csv")).limit(1).count() == 0:
+                return
+            extracted = extract_exports(batch, f"{root}/raw",
+                                        f"{root}/_staging/batch_{batch_id}/records")
+            write_batch(extracted.report, f"{root}/_reports", batch_id)
+        finally:
+            batch.unpersist()
 
     return (listing.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 
 def read_land_report(spark: SparkSession, root: str) -> DataFrame:
+    """One report row per landed or failed file from the landing output."""
     latest = latest_per_key(spark.read.parquet(f"{root.rstrip('/')}/_reports"), ["path"])
     return latest.select("path", "table_name", "status", "encoding", "row_count", "column_count")
