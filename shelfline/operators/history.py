@@ -48,7 +48,7 @@ def latest_product_state(processed: DataFrame) -> DataFrame:
 
 
 def merge_current(current: DataFrame, incoming: DataFrame, key: str = "id",
-                  snapshot_col: str = C.SNAPSHOT_COL) -> DataFrame:
+                  snapshot_col: str = C.SNAPSHOT_COL, reduced: bool = False) -> DataFrame:
     """Merge processed rows into a current-state table, one row per key.
 
     A newer snapshot wins; within one snapshot the tie rule decides. The
@@ -56,12 +56,15 @@ def merge_current(current: DataFrame, incoming: DataFrame, key: str = "id",
     snapshot) by a partial aggregate; after that each key has at most one
     current row plus one row per incoming snapshot, so the final pick is a
     window over a handful of rows per key, with a single shuffle of the
-    current table. The merge is commutative, associative and idempotent:
+    current table. ``reduced`` says the incoming rows already hold one row per
+    (key, snapshot). The merge is commutative, associative and idempotent:
     snapshots may be merged in any order, and any number of times.
     """
     cols = current.columns
     rest = [c for c in cols if c not in (key, snapshot_col)]
-    reps = representatives(incoming.select(*cols), key, snapshot_col)
+    reps = incoming.select(*cols)
+    if not reduced:
+        reps = representatives(reps, key, snapshot_col)
     both = current.unionByName(reps)
     w = Window.partitionBy(key).orderBy(F.desc(snapshot_col), *[F.asc_nulls_last(c) for c in rest])
     return (both.withColumn("_rank", F.row_number().over(w))

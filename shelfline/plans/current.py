@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfline import catalog as C
 from shelfline.operators.cleaning import clean_catalog
-from shelfline.operators.history import merge_current
+from shelfline.operators.history import merge_current, representatives
 from shelfline.sources.storage import _jvm_fs, is_complete, path_exists
 
 _ENTRY = re.compile(r"^(\d{10})-(a|b)-(.*)$")
@@ -56,8 +56,11 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/slot_{log[-1][1]}")
 
 
-def merge_into_current(processed: DataFrame, root: str, label: str) -> None:
-    """Upsert processed rows into the current table under ``root`` (created on first use)."""
+def merge_into_current(processed: DataFrame, root: str, label: str, reduced: bool = False) -> None:
+    """Upsert processed rows into the current table under ``root`` (created on first use).
+
+    ``reduced`` says the rows already hold one representative per (id, snapshot).
+    """
     spark = processed.sparkSession
     log = _log(spark, root)
     incoming = processed.where(F.col("id").isNotNull())
@@ -68,7 +71,7 @@ def merge_into_current(processed: DataFrame, root: str, label: str) -> None:
     else:
         current, target, seq = incoming.limit(0), "a", 1
     out = f"{root.rstrip('/')}/slot_{target}"
-    merge_current(current, incoming).write.mode("overwrite").parquet(out)
+    merge_current(current, incoming, reduced=reduced).write.mode("overwrite").parquet(out)
     if not is_complete(spark, out):
         raise RuntimeError(f"merge into {out} did not complete")
     fs, p = _jvm_fs(spark, f"{_log_dir(root)}/{seq:010d}-{target}-{label}")
@@ -78,17 +81,27 @@ def merge_into_current(processed: DataFrame, root: str, label: str) -> None:
 def upsert_snapshots(raw: DataFrame, root: str, order: list[str] | None = None) -> DataFrame:
     """Merge each snapshot of a landed raw table into the current table, one at a time.
 
-    The log records every merged snapshot, so a restart resumes with the next
-    unmerged one. ``order`` fixes the merge order (default: name order); any
-    order gives the same table.
+    The representatives of all snapshots are computed once (one job, stored
+    partitioned by snapshot); each merge then reads only its snapshot's
+    partition. The log records every merged snapshot, so a restart resumes
+    with the next unmerged one. ``order`` fixes the merge order (default:
+    name order); any order gives the same table.
     """
     spark = raw.sparkSession
+    base = root.rstrip("/")
+    staged = f"{base}/_incoming"
+    processed = clean_catalog(raw)
+    if not is_complete(spark, staged):
+        (representatives(processed).write.mode("overwrite")
+         .partitionBy(C.SNAPSHOT_COL).parquet(staged))
+    # Read with the known schema so snapshot names stay text whatever they look like.
+    stored = spark.read.schema(processed.schema).parquet(staged)
     names = order if order is not None else sorted(
-        r[0] for r in raw.select(C.SNAPSHOT_COL).distinct().collect())
+        r[0] for r in stored.select(C.SNAPSHOT_COL).distinct().collect())
     done = merged_labels(spark, root)
     for name in names:
         if name in done:
             continue
-        rows = clean_catalog(raw.where(F.col(C.SNAPSHOT_COL) == F.lit(name)))
-        merge_into_current(rows, root, name)
+        part = stored.where(F.col(C.SNAPSHOT_COL) == F.lit(name))
+        merge_into_current(part.select(*processed.columns), root, name, reduced=True)
     return read_current(spark, root)
