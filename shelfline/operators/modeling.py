@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.functions import normalize_text, trim_spaces
+from shelfline.session import shared_dir
 
 # Largest key count numbered in a single task; beyond it keys are numbered
 # per range partition and shifted by the counts of the partitions before.
@@ -63,6 +64,7 @@ def dense_key(values: DataFrame, col: str, key: str,
         w = Window.orderBy(order)
         return distinct.select(col, (F.row_number().over(w) - 1).cast("bigint").alias(key))
     parts = max(1, -(-n // max(1, single_task_limit // 4)))
+    shared_dir(values.sparkSession)
     ranged = (distinct.repartitionByRange(parts, order)
               .withColumn("_part", F.spark_partition_id())
               .checkpoint(eager=True))

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.session import shared_dir
+
 
 def name_tokens(name) -> F.Column:
     """Distinct lower-cased pieces of a name split on white space, sorted."""
@@ -91,6 +93,7 @@ def near_duplicate_groups(products: DataFrame, key: str = "id", group: str = "br
     One row per product in a group of two or more: id, group_id (smallest
     id in the group) and group_size.
     """
+    shared_dir(products.sparkSession)
     nodes, members = _nodes(products, key, group, text)
     nodes = nodes.checkpoint(eager=True)
     pairs = similar_pairs(nodes, group, num, den)
