@@ -471,3 +471,14 @@ def brand_alias_resolution(spark: SparkSession, folder: str) -> DataFrame:
     spellings = tables.catalog_raw(spark, folder).select("brand").unionByName(
         tables.catalog_raw_text(spark, folder).select("brand"))
     return BR.resolve_aliases(spellings)
+
+
+def quarantine_by_reason(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined raw rows per snapshot and reason, to see which export days carry which dirt.
+
+    A row with several reasons counts once under each.
+    """
+    raw = tables.catalog_raw(spark, folder)
+    _, set_aside = quality.split_quarantine(_typed_for_quarantine(raw), [C.SNAPSHOT_COL])
+    return (set_aside.select(C.SNAPSHOT_COL, F.explode("reasons").alias("reason"))
+            .groupBy(C.SNAPSHOT_COL, "reason").agg(F.count(F.lit(1)).alias("row_count")))
