@@ -482,3 +482,8 @@ def quarantine_by_reason(spark: SparkSession, folder: str) -> DataFrame:
     _, set_aside = quality.split_quarantine(_typed_for_quarantine(raw), [C.SNAPSHOT_COL])
     return (set_aside.select(C.SNAPSHOT_COL, F.explode("reasons").alias("reason"))
             .groupBy(C.SNAPSHOT_COL, "reason").agg(F.count(F.lit(1)).alias("row_count")))
+
+
+def price_outliers_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Current products priced far outside their category's interquartile range."""
+    return R.price_outliers(latest_product_state(spark, folder))

@@ -202,3 +202,22 @@ def parse_failures(raw_text: DataFrame, readers: dict) -> DataFrame:
         F.count("value").alias("present_count"),
         F.count_if(failed).cast("bigint").alias("failed_count"),
         F.min(F.when(failed, F.col("value"))).alias("example"))
+
+
+def price_outliers(current: DataFrame, fence: float = 1.5) -> DataFrame:
+    """Current products priced outside their category's interquartile fences.
+
+    Quartiles are lower percentiles of the category's current prices (the
+    value at position ceil(q*n)); a product is 'high' above q3 + fence*IQR and
+    'low' below q1 - fence*IQR. The per-category quartiles are one aggregate,
+    joined back on category.
+    """
+    q = current.groupBy("category").agg(
+        F.expr("percentile_disc(0.25) WITHIN GROUP (ORDER BY currentPrice)").alias("q1"),
+        F.expr("percentile_disc(0.75) WITHIN GROUP (ORDER BY currentPrice)").alias("q3"))
+    iqr = F.col("q3") - F.col("q1")
+    side = (F.when(F.col("currentPrice") > F.col("q3") + iqr * fence, "high")
+            .when(F.col("currentPrice") < F.col("q1") - iqr * fence, "low"))
+    return (current.join(q, "category")
+            .select("category", "id", "name", "currentPrice", "q1", "q3", side.alias("side"))
+            .where(F.col("side").isNotNull()))

@@ -44,6 +44,7 @@ CASES = {
     "text_feed_parse_failures": lambda: load("text_feed_parse_failures"),
     "quarantine_rejected_rows": lambda: load("quarantined_rows"),
     "quarantine_by_reason": lambda: load("quarantine_by_reason"),
+    "price_outliers_by_category": lambda: with_views("over_price_outliers"),
     "unified_processed_catalog": lambda: with_text_feed("over_unified_feeds"),
     "transform_latest_text_snapshot": lambda: with_text_feed("over_latest_text_processed"),
     "gate_verdict_by_snapshot": lambda: with_views("over_gate_verdicts"),
