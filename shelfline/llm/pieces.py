@@ -1,0 +1,60 @@
+"""Cutting texts where a byte-level BPE tokenizer always starts a new token.
+
+The tokenizer's split pattern never joins a space to what stands before it,
+unless both belong to one run of white space. So a text may be cut before every
+other single space, and the pieces tokenized one by one: a corpus has far fewer
+different pieces than words.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Callable
+
+#: A space inside or at the end of a run of white space; no cut may be made before it.
+INSIDE_RUN = re.compile(r"\s (?=\s|\Z)")
+
+
+def pieces(text: str) -> list[str]:
+    """Pieces of ``text`` that tokenize independently; joined they give the text.
+
+    All but the first start with a space. Empty text has no piece.
+    """
+    if not text:
+        return []
+    if INSIDE_RUN.search(text):
+        out, last = [], 0
+        for cut in re.finditer(r"(?<=\S) |(?<=\s) (?=\S)", text):
+            if cut.start() > last:
+                out.append(text[last:cut.start()])
+                last = cut.start()
+        return [*out, text[last:]]
+    first, *rest = text.split(" ")
+    return ([first] if first else []) + [f" {p}" for p in rest]
+
+
+class PieceTable:
+    """Numbers pieces and keeps what ``encode`` gives for each, up to ``limit`` pieces.
+
+    ``encode`` maps a list of new pieces to one entry each. When the table is full
+    it starts anew, which costs time but changes no result.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], list], limit: int = 400_000) -> None:
+        self.encode, self.limit = encode, limit
+        self.known: dict[str, object] = {}
+
+    def look_up(self, text: str) -> list:
+        """The entries of all pieces of ``text``, in order."""
+        parts = pieces(text)
+        known = self.known
+        try:
+            return list(map(known.__getitem__, parts))
+        except KeyError:
+            new = [p for p in dict.fromkeys(parts) if p not in known]
+            if len(known) + len(new) > self.limit:
+                known.clear()
+                new = list(dict.fromkeys(parts))
+            known.update(zip(new, self.encode(new)))
+            return list(map(known.__getitem__, parts))
+
