@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from shelfline.llm.bpe import encoded_digests
 from shelfline.llm.decontaminate import benchmark_hits
+from shelfline.llm.pii import KINDS, personal_spans
+from shelfline.llm.quality import quality_verdicts
 from shelfline.llm.simhash import near_duplicate_groups
 from shelfline.llm.tokenfiles import read_token_digests, write_token_files
 from shelfline.session import run_dir
@@ -52,3 +54,26 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of the ids and the decoded text of each document."""
     return encoded_digests(read_table(spark, folder, "documents"), tokenizer_file())
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of personal data in each document, disguised identifiers included."""
+    found = personal_spans(read_table(spark, folder, "documents"))
+
+    def listed(spans) -> F.Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> F.Column:
+        return F.size(F.filter("plain", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    order = F.array(*map(F.lit, KINDS))
+    placed = F.array_sort(F.transform(F.concat("plain", "hidden"), lambda s: F.struct(
+        s["start"].alias("start"), F.array_position(order, s["kind"]).alias("nth"), s["end"].alias("end"),
+        s["kind"].alias("kind"))))
+    return found.select("doc_id", *map(count, KINDS), F.sha2(listed(F.col("plain")), 256).alias("base_sha256"),
+                        listed(placed).alias("spans"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics of each document and whether the quality rules keep it."""
+    return quality_verdicts(read_table(spark, folder, "documents"))
