@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.llm.bpe import encoded_digests
+from shelfline.llm.chats import render_conversations
 from shelfline.llm.decontaminate import benchmark_hits
+from shelfline.llm.lines import remove_boilerplate
 from shelfline.llm.pii import KINDS, personal_spans
 from shelfline.llm.quality import quality_verdicts
 from shelfline.llm.simhash import near_duplicate_groups
@@ -77,3 +79,13 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics of each document and whether the quality rules keep it."""
     return quality_verdicts(read_table(spark, folder, "documents"))
+
+
+def chat_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every maximal logged conversation as one training text."""
+    return render_conversations(read_table(spark, folder, "conversations"))
+
+
+def without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the lines that stand on ten or more sites."""
+    return remove_boilerplate(read_table(spark, folder, "documents"), sites=10)
