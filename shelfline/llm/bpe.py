@@ -17,12 +17,13 @@ arc labels, the bytes of each token.
 
 from __future__ import annotations
 
-import hashlib
 import json
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -133,40 +134,49 @@ class TokenAutomaton:
 
 
 @lru_cache(maxsize=1)
-def _piece_table(spec: str) -> PieceTable:
-    """One table per Python worker, kept between tasks."""
+def _automaton(spec: str) -> tuple[TokenAutomaton, PieceTable]:
+    """One automaton and its known pieces per Python worker, kept between tasks."""
     automaton = TokenAutomaton(spec)
+    return automaton, PieceTable(lambda parts: [np.array(automaton.encode(p), np.int32).tobytes() for p in parts])
 
-    def encode(parts: list[str]) -> list[tuple[int, str, bytes]]:
-        coded = map(automaton.encode, parts)
-        return [(len(ids), ",".join(map(str, ids)), automaton.decode_bytes(ids)) for ids in coded]
 
-    return PieceTable(encode)
+def tokenizer_spec(docs: DataFrame, tokenizer_file: str) -> Broadcast:
+    """The text of a tokenizer file, read where the job is started and shared with its tasks."""
+    with open(tokenizer_file, encoding="utf-8") as file:
+        return docs.sparkSession.sparkContext.broadcast(file.read())
 
 
-def encoded_digests(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(``key``, n_tokens, ids_sha256, decoded_sha256), one row per row of ``docs``.
+def encode_texts(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """(``key``, ids array<int>) for every row of ``docs``.
 
-    The digests are of the decimal ids joined by commas and of the decoded text
-    in UTF-8. Null and empty texts have no token. Repeated rows and null keys keep
-    their rows; other columns are not read. ``tokenizer_file`` is read once, where
-    the job is started.
+    Null and empty texts have no id. Repeated rows and null keys keep their rows;
+    other columns are not read.
     """
-    with open(tokenizer_file, encoding="utf-8") as file:
-        spec = docs.sparkSession.sparkContext.broadcast(file.read())
+    spec = tokenizer_spec(docs, tokenizer_file)
 
     def each(batch: pa.RecordBatch) -> dict:
-        table = _piece_table(spec.value)
-        counts, ids, decoded = [], [], []
-        for value in text_values(batch.column(1)):
-            n, listed, spelled = zip(*found) if (found := table.look_up(value)) else ((), (), ())
-            counts.append(sum(n))
-            ids.append(hashlib.sha256(",".join(listed).encode()).hexdigest())
-            shown = b"".join(spelled).decode("utf-8", errors="replace")
-            decoded.append(hashlib.sha256(shown.encode()).hexdigest())
-        return {"key": batch.column(0), "n_tokens": counts, "ids_sha256": ids, "decoded_sha256": decoded}
+        table = _automaton(spec.value)[1]
+        found = [b"".join(table.look_up(t)) for t in text_values(batch.column(1))]
+        ends = np.cumsum([0, *map(len, found)]) // 4
+        values = pa.array(np.frombuffer(b"".join(found), np.int32))
+        return {"key": batch.column(0), "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)}
 
     kind = docs.select(key).schema[0].dataType.simpleString()
     return map_batches(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), each,
-                       f"key {kind}, n_tokens bigint, ids_sha256 string, decoded_sha256 string") \
-        .withColumnRenamed("key", key)
+                       f"key {kind}, ids array<int>").withColumnRenamed("key", key)
+
+
+def decode_ids(rows: DataFrame, tokenizer_file: str, ids: str = "ids", text: str = "text") -> DataFrame:
+    """``rows`` with a column ``text``, decoded from ``ids``; null ids give an empty text."""
+    spec = tokenizer_spec(rows, tokenizer_file)
+    at, names = rows.columns.index(ids), rows.columns
+
+    def each(batch: pa.RecordBatch) -> dict:
+        automaton = _automaton(spec.value)[0]
+        values, column = batch.column(at).values.to_numpy(), batch.column(at)
+        starts = column.offsets.to_numpy()
+        texts = [automaton.decode(values[a:b].tolist()) for a, b in zip(starts[:-1], starts[1:])]
+        return {c: batch.column(i) for i, c in enumerate(names)} | {text: texts}
+
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name != text)
+    return map_batches(rows, each, f"{schema}, `{text}` string")

@@ -12,18 +12,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm.bpe import encoded_digests
+from shelfline.llm.bpe import decode_ids, encode_texts
 from shelfline.llm.chats import render_conversations
+from shelfline.llm.ctw import text_scores
 from shelfline.llm.decontaminate import benchmark_hits
 from shelfline.llm.lines import remove_boilerplate
 from shelfline.llm.pii import KINDS, personal_spans
 from shelfline.llm.quality import quality_verdicts
 from shelfline.llm.simhash import near_duplicate_groups
-from shelfline.llm.tokenfiles import read_token_digests, write_token_files
+from shelfline.llm.tokenfiles import read_token_files, write_token_files
+from shelfline.llm.toxicity import Network, score_toxicity, train_toxicity
 from shelfline.session import run_dir
 from shelfline.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
+TOXIC_FROM = 0.3  # documents with this score or more count as toxic
 
 
 def tokenizer_file() -> str:
@@ -31,6 +34,11 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
+def in_fold(key: str, folds: int, fold: int) -> F.Column:
+    """Whether a row falls into one fold by the checksum of its key as text."""
+    return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit("")).cast("binary")) % folds == fold
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash fingerprint (hex) and the smallest id of its near-duplicate group."""
     groups = near_duplicate_groups(read_table(spark, folder, "documents"), shingle=3, radius=2)
@@ -50,12 +58,16 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents' token ids as binary files and return what a reader finds in them."""
     out = run_dir(spark, "token-files")
     write_token_files(read_table(spark, folder, "documents"), out, tokenizer_file())
-    return read_token_digests(spark, out)
+    return read_token_files(spark, out).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of the ids and the decoded text of each document."""
-    return encoded_digests(read_table(spark, folder, "documents"), tokenizer_file())
+    coded = encode_texts(read_table(spark, folder, "documents"), tokenizer_file())
+    return decode_ids(coded, tokenizer_file()).select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,3 +101,21 @@ def chat_texts(spark: SparkSession, folder: str) -> DataFrame:
 def without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the lines that stand on ten or more sites."""
     return remove_boilerplate(read_table(spark, folder, "documents"), sites=10)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probabilities of all documents under models learnt from four fifths of them."""
+    return text_scores(read_table(spark, folder, "documents"), in_fold("doc_id", 5, 1))
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> Network:
+    """A network trained on the labels of three quarters of the document ids."""
+    return train_toxicity(docs, labels.where(~in_fold("doc_id", 4, 2)).select("doc_id", "toxic"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of all documents; the ids that training left out are marked."""
+    docs = read_table(spark, folder, "documents")
+    scored = score_toxicity(docs.select("doc_id", "text"), toxicity_model(docs, read_table(spark, folder, "labels")))
+    return scored.select("doc_id", in_fold("doc_id", 4, 2).alias("held_out"), "score",
+                         (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))

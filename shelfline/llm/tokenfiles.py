@@ -12,7 +12,6 @@ count, control bytes and data bytes.
 
 from __future__ import annotations
 
-import zlib
 from functools import lru_cache
 
 import numpy as np
@@ -20,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfline.llm.bpe import tokenizer_spec
 from shelfline.llm.frames import map_batches, map_stream, staged, text_values
 from shelfline.llm.pieces import PieceTable
 
@@ -84,8 +84,7 @@ def _piece_table(spec: str) -> PieceTable:
 def token_ids(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text",
               end_id: int = 0) -> DataFrame:
     """(``key``, ids): each text's token ids and ``end_id`` as little-endian 32-bit integers."""
-    with open(tokenizer_file, encoding="utf-8") as file:
-        spec = docs.sparkSession.sparkContext.broadcast(file.read())
+    spec = tokenizer_spec(docs, tokenizer_file)
     end = np.array([end_id], "<u4").tobytes()
 
     def each(batch: pa.RecordBatch) -> dict:
@@ -142,11 +141,11 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, key: st
      .write.option("compression", "none").parquet(f"{folder}/documents"))
 
 
-def read_token_digests(spark: SparkSession, folder: str, key: str = "doc_id") -> DataFrame:
-    """Decode a token folder: (``key``, start, n_tokens, ids_crc32) for each document.
+def read_token_files(spark: SparkSession, folder: str, key: str = "doc_id") -> DataFrame:
+    """Decode a token folder: (``key``, start, n_tokens, ids) for each document.
 
-    ``start`` counts the ids of all documents before it, ``ids_crc32`` is the
-    checksum of its ids as little-endian unsigned 32-bit integers.
+    ``start`` counts the ids of all documents before it, ``ids`` holds its own as
+    little-endian unsigned 32-bit integers.
     """
     table = np.array([r.id for r in spark.read.parquet(f"{folder}/ranks").orderBy("rank").collect()], "<u4")
     ids_of = spark.sparkContext.broadcast(table)
@@ -156,17 +155,17 @@ def read_token_digests(spark: SparkSession, folder: str, key: str = "doc_id") ->
     def each(batch: pa.RecordBatch) -> dict:
         counts = batch.column(2).to_numpy()
         ranks = unpack(joined_bytes(batch.column(3)), joined_bytes(batch.column(4)), counts)
-        ids = ids_of.value[ranks]
-        ends = np.cumsum(counts)
-        return {"key": batch.column(0), "position": batch.column(1), "n_tokens": counts,
-                "ids_crc32": [zlib.crc32(ids[e - n:e]) for n, e in zip(counts, ends)]}
+        ids = binary_array(ids_of.value[ranks].view(np.uint8), counts * 4)
+        return {"key": batch.column(0), "position": batch.column(1), "n_tokens": counts, "ids": ids}
 
     read = map_batches(files.select(F.col(key).alias("key"), "position", "n_tokens", "control", "data"), each,
-                       f"key {kind}, position bigint, n_tokens bigint, ids_crc32 bigint")
+                       f"key {kind}, position bigint, n_tokens bigint, ids binary")
     part = F.shiftright("position", PART_BITS)
-    totals = files.groupBy(part.alias("part")).agg(F.sum("n_tokens").alias("total"))
+    sizes = files.select("position", "n_tokens", part.alias("part"))
+    totals = sizes.groupBy("part").agg(F.sum("n_tokens").alias("total"))
     before = F.sum("total").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     parts = totals.select("part", F.coalesce(before, F.lit(0)).alias("before"))  # one row per file
     inside = F.sum("n_tokens").over(Window.partitionBy("part").orderBy("position")) - F.col("n_tokens")
-    return (read.withColumn("part", part).join(F.broadcast(parts), "part")
-            .select(F.col("key").alias(key), (F.col("before") + inside).alias("start"), "n_tokens", "ids_crc32"))
+    starts = (sizes.withColumn("inside", inside).join(F.broadcast(parts), "part")
+              .select("position", (F.col("before") + F.col("inside")).alias("start")))
+    return read.join(starts, "position").select(F.col("key").alias(key), "start", "n_tokens", "ids")
