@@ -165,7 +165,7 @@ def _log_odds(ids: list[np.ndarray], toxic: np.ndarray, size: int, least: int) -
 
 
 def fit(texts: list[bytes], toxic: np.ndarray, weight: np.ndarray, steps: int = 400, turns: int = 6,
-        rate: float = 0.01, batch: int = 64, drop: float = 0.3, seed: int = 7) -> Network:
+        rate: float = 0.01, batch: int = 64, drop: float = 0.1, seed: int = 7) -> Network:
     """Train a network on texts with labels 0 or 1 and the weight of each text.
 
     The most toxic windows are found anew ``turns`` times. Each step leaves out the
