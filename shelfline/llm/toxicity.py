@@ -28,7 +28,8 @@ WINDOW, STRIDE = 64, 48  # words in a window and between window starts
 HIDDEN, WIDTH = 8, 8  # states per direction, length of an input vector
 BUCKETS = 1 << 17  # hashed character n-grams
 GRAMS = (4, 6)
-BATCH = 1 << 12  # windows scored at once
+BATCH = 1 << 11  # windows scored at once
+CHUNK = 1 << 15  # words whose n-grams are hashed at once
 WORD_ROWS = 200_000  # words whose gate inputs a task keeps
 
 
@@ -74,6 +75,8 @@ class Network:
 
     def inputs(self, words: list[bytes]) -> np.ndarray:
         """The input vector of each word."""
+        if len(words) > CHUNK:
+            return np.concatenate([self.inputs(words[at:at + CHUNK]) for at in range(0, len(words), CHUNK)])
         own = np.fromiter((self.vocabulary.get(w, 0) for w in words), np.int64, len(words))
         grams, owner = word_grams(words)
         share = 1 / np.maximum(1, np.bincount(owner, minlength=len(words)))
@@ -157,11 +160,16 @@ class Network:
 
 
 def _log_odds(ids: list[np.ndarray], toxic: np.ndarray, size: int, least: int) -> np.ndarray:
-    """Smoothed log ratio of the shares of toxic and other texts that hold each id."""
+    """Smoothed log ratio of the shares of toxic and other texts that hold each id.
+
+    Zero unless toxic texts hold the id over four standard deviations more often than by chance.
+    """
     seen = [np.bincount(np.concatenate([i for i, t in zip(ids, toxic) if t == side] or [np.zeros(0, np.int64)]),
                         minlength=size) for side in (0, 1)]
     ratio = np.log((seen[1] + 0.5) / (toxic.sum() + 1)) - np.log((seen[0] + 0.5) / ((toxic == 0).sum() + 1))
-    return np.where(seen[0] + seen[1] >= least, np.clip(ratio, -1, 4), 0)
+    total, share = seen[0] + seen[1], toxic.mean() if len(toxic) else 0.5
+    surprise = (seen[1] - total * share) / np.sqrt(total * share * (1 - share) + 1e-9)
+    return np.where((total >= least) & (surprise > 4), np.clip(ratio, 0, 4), 0)
 
 
 def fit(texts: list[bytes], toxic: np.ndarray, weight: np.ndarray, steps: int = 400, turns: int = 6,
@@ -177,7 +185,7 @@ def fit(texts: list[bytes], toxic: np.ndarray, weight: np.ndarray, steps: int =
     kept = [w for w, n in sorted(seen.items()) if n >= 4]
     number = {w: i for i, w in enumerate(sorted(seen))}
     everything = list(number)
-    numbered = [np.fromiter(map(number.__getitem__, words), np.int64, len(words)) for words in split]
+    numbered = [np.fromiter(map(number.__getitem__, words), np.int32, len(words)) for words in split]
     draw = lambda *shape, scale=0.3: rng.normal(0, scale, shape).astype(np.float32)
     net = Network({w: i + 1 for i, w in enumerate(kept)}, {
         "word": draw(len(kept) + 1, WIDTH, scale=0.01), "char": draw(BUCKETS, WIDTH, scale=0.01),
@@ -185,9 +193,12 @@ def fit(texts: list[bytes], toxic: np.ndarray, weight: np.ndarray, steps: int =
         "focus": draw(2 * HIDDEN), "out": draw(2 * HIDDEN), "base": np.full(1, -1, np.float32)})
     w = net.weights
     own = np.fromiter((net.vocabulary.get(x, 0) for x in everything), np.int64, len(everything))
-    grams, owner = word_grams(everything)
-    bounds = np.searchsorted(owner, np.arange(len(everything) + 1))
-    grams_of = lambda ids: np.concatenate([grams[bounds[i]:bounds[i + 1]] for i in ids] or [np.zeros(0, np.int64)])
+    parts = [word_grams(everything[at:at + CHUNK]) for at in range(0, len(everything), CHUNK)]
+    grams = np.concatenate([g.astype(np.int32) for g, _ in parts])
+    sizes_of = [np.bincount(o, minlength=min(CHUNK, len(everything) - i * CHUNK)) for i, (_, o) in enumerate(parts)]
+    bounds = np.cumsum(np.r_[0, np.concatenate(sizes_of)])
+    del parts, split, seen
+    grams_of = lambda ids: np.concatenate([grams[bounds[i]:bounds[i + 1]] for i in ids] or [np.zeros(0, np.int32)])
     # The first input starts as what words and n-grams alone say about the label.
     w["word"][:, 0] = _log_odds([np.unique(own[n]) for n in numbered], toxic, len(kept) + 1, 4)
     w["word"][0] = 0
@@ -228,13 +239,13 @@ def fit(texts: list[bytes], toxic: np.ndarray, weight: np.ndarray, steps: int =
             mean, square = moments[name]
             mean += 0.1 * (g - mean)
             square += 0.01 * (g * g - square)
-            w[name] -= speed * (mean / (1 - 0.9 ** (step + 1))) / (np.sqrt(square / (1 - 0.99 ** (step + 1))) + 1e-5)
+            w[name] -= (speed / 10 if name in ("word", "char") else speed) * (mean / (1 - 0.9 ** (step + 1))) / (np.sqrt(square / (1 - 0.99 ** (step + 1))) + 1e-5)
     return net
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
-                   label: str = "toxic", *, most: int = 2000, longest: int = 20_000) -> Network:
-    """Fit the network on at most ``most`` toxic and twice as many other labelled texts.
+                   label: str = "toxic", *, most: int = 1000, longest: int = 12_000) -> Network:
+    """Fit the network on at most ``most`` toxic and three times as many other labelled texts.
 
     The sample is drawn by a hash of the key and weighted back to the labels' shares.
     Labelled texts of over ``longest`` characters and rows without a text or a label
@@ -244,7 +255,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
     known = known.dropDuplicates(["key"])
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where(F.length("text") <= longest)
     total = {r.toxic: r.n for r in known.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
-    drawn = [known.where(F.col("toxic") == side).orderBy(F.xxhash64("key"), "key").limit(most * (2 - side))
+    drawn = [known.where(F.col("toxic") == side).orderBy(F.xxhash64("key"), "key").limit(most * (3 - 2 * side))
              for side in (0, 1)]
     sample = texts.join(F.broadcast(drawn[0].unionByName(drawn[1])), "key").orderBy("key", "text").collect()
     toxic = np.array([r.toxic for r in sample], np.int64)
