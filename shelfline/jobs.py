@@ -362,7 +362,7 @@ def approx_distinct_products_per_brand(spark: SparkSession, folder: str) -> Data
     raw = tables.catalog_raw(spark, folder)
     return (raw.where(F.col("id").isNotNull() & F.col("brand").isNotNull())
             .groupBy(normalize_text("brand").alias("brand"))
-            .agg(F.approx_count_distinct("id", rsd=0.01).cast("bigint").alias("product_count_estimate")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("id", 14)).cast("bigint").alias("product_count_estimate")))
 
 
 def approx_price_quantiles_by_category(spark: SparkSession, folder: str) -> DataFrame:
@@ -454,11 +454,12 @@ def category_classifier(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("id") % 10 == 0).alias("held_out"))
     model, labels = CL.train_category_model(labeled.where(~F.col("held_out")))
     no_category = F.col("category").isNull() | (F.btrim(F.col("category")) == "")
-    latest_text = F.max_by(F.struct(F.col("name"), F.col("brand")), F.col(C.SNAPSHOT_COL))
-    unlabeled = (raw.where(F.col("id").isNotNull() & F.col("name").isNotNull())
+    # The newest named row; of several in one snapshot the one with the greatest name and brand.
+    latest_text = F.max(F.when(F.col("name").isNotNull(), F.struct(C.SNAPSHOT_COL, "name", "brand")))
+    unlabeled = (raw.where(F.col("id").isNotNull())
                  .groupBy("id").agg(F.bool_and(no_category).alias("_none"),
                                     latest_text.alias("_t"))
-                 .where(F.col("_none"))
+                 .where(F.col("_none") & F.col("_t").isNotNull())
                  .join(labeled.select("id"), "id", "left_anti")
                  .select("id", CL.product_tokens(F.col("_t.name"), F.col("_t.brand")).alias("tokens"),
                          F.lit(False).alias("held_out")))

@@ -38,9 +38,9 @@ _ACCENTED, _BASE = _accent_table()
 
 def alias_key(brand) -> F.Column:
     """Case-, spacing-, accent- and suffix-insensitive key of a brand spelling."""
-    k = F.lower(F.regexp_replace(F.btrim(brand), r"\s+", " "))
-    k = F.translate(k, _ACCENTED.lower() + _ACCENTED, _BASE.lower() + _BASE.lower())
-    pattern = r"\s*(" + "|".join(s.replace(".", r"\.") for s in COMPANY_SUFFIXES) + r")$"
+    k = F.regexp_replace(F.btrim(brand), r"\s+", " ")
+    k = F.lower(F.translate(k, _ACCENTED, _BASE))  # first the accents: some letters lower-case to two
+    pattern = r"\s+(" + "|".join(s.replace(".", r"\.") for s in COMPANY_SUFFIXES) + r")\z"
     stripped = F.btrim(F.regexp_replace(k, pattern, ""))
     return F.when(stripped != "", stripped).otherwise(k)
 

@@ -16,13 +16,6 @@ from pyspark.sql import functions as F
 from shelfline.functions import normalize_text, trim_spaces
 from shelfline.session import shared_dir
 
-# Largest key count numbered in a single task; beyond it keys are numbered
-# per range partition and shifted by the counts of the partitions before.
-SINGLE_TASK_KEY_LIMIT = 1_000_000
-
-# Dimensions this small are broadcast to the join; larger ones are shuffled.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def order_key(cols: Sequence[str]) -> Column:
     """A struct that sorts like ``cols`` ascending with nulls last.
@@ -49,35 +42,22 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -
     return picked.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in order_by])
 
 
-def dense_key(values: DataFrame, col: str, key: str,
-              single_task_limit: int = SINGLE_TASK_KEY_LIMIT) -> DataFrame:
+def dense_key(values: DataFrame, col: str, key: str) -> DataFrame:
     """Number the distinct values of ``col`` 0..n-1 in code-point order, null last.
 
-    Small inputs are numbered by one window; larger ones are range-partitioned
-    and checkpointed, numbered inside each partition, and offset by the row
-    counts of the preceding partitions. Both paths give the same keys.
+    Values are range-partitioned and checkpointed, numbered inside each
+    partition, and offset by the row counts of the preceding partitions.
     """
-    distinct = values.select(col).distinct()
     order = F.asc_nulls_last(col)
-    n = distinct.count()
-    if n <= single_task_limit:
-        w = Window.orderBy(order)
-        return distinct.select(col, (F.row_number().over(w) - 1).cast("bigint").alias(key))
-    parts = max(1, -(-n // max(1, single_task_limit // 4)))
     shared_dir(values.sparkSession)
-    ranged = (distinct.repartitionByRange(parts, order)
+    ranged = (values.select(col).distinct().repartitionByRange(order)
               .withColumn("_part", F.spark_partition_id())
               .checkpoint(eager=True))
-    counts = sorted((r["_part"], r["count"]) for r in ranged.groupBy("_part").count().collect())
-    offsets, running = [], 0
-    for part, cnt in counts:
-        offsets.append((part, running))
-        running += cnt
-    spark = values.sparkSession
-    offset_df = spark.createDataFrame(offsets, "_part int, _offset bigint")
-    w = Window.partitionBy("_part").orderBy(order)
-    numbered = ranged.withColumn("_local", F.row_number().over(w) - 1)
-    return (numbered.join(F.broadcast(offset_df), "_part")
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))  # one row per partition
+               .select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")))
+    inside = F.row_number().over(Window.partitionBy("_part").orderBy(order)) - 1
+    return (ranged.withColumn("_local", inside).join(offsets, "_part")
             .select(col, (F.col("_offset") + F.col("_local")).cast("bigint").alias(key)))
 
 
@@ -92,23 +72,18 @@ def dedupe_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] |
     return first_per_key(df, keys, order).select(*df.columns)
 
 
-def build_dimension(df: DataFrame, source_col: str, name_col: str, key_col: str,
-                    single_task_limit: int = SINGLE_TASK_KEY_LIMIT) -> DataFrame:
+def build_dimension(df: DataFrame, source_col: str, name_col: str, key_col: str) -> DataFrame:
     """Distinct normalized values of ``source_col`` with a dense surrogate key."""
     values = df.select(normalize_text(source_col).alias(name_col))
-    return dense_key(values, name_col, key_col, single_task_limit)
+    return dense_key(values, name_col, key_col)
 
 
-def lookup_keys(df: DataFrame, dim: DataFrame, source_col: str, name_col: str, key_col: str,
-                dim_rows: int | None = None) -> DataFrame:
+def lookup_keys(df: DataFrame, dim: DataFrame, source_col: str, name_col: str, key_col: str) -> DataFrame:
     """Left-join ``key_col`` from a dimension by equality of the normalized value.
 
-    Equality is not null-safe: a null value gets a null key. The dimension is
-    broadcast only when its row count is known to be small.
+    Equality is not null-safe: a null value gets a null key.
     """
     right = dim.select(F.col(name_col).alias("_dim_value"), F.col(key_col))
-    if dim_rows is not None and dim_rows <= BROADCAST_ROW_LIMIT:
-        right = F.broadcast(right)
     joined = df.join(right, normalize_text(source_col) == F.col("_dim_value"), "left")
     return joined.drop("_dim_value")
 

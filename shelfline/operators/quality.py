@@ -10,6 +10,7 @@ passes.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -19,6 +20,8 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from shelfline.functions.text import is_missing
 
+LOG = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -122,15 +125,23 @@ class QualityGateError(ValueError):
         super().__init__(f"Quality checks failed: {names}")
 
 
+def _log_report(report: list[dict]) -> None:
+    for row in report:
+        level = logging.INFO if row["success"] else logging.ERROR
+        LOG.log(level, "quality rule %s", ", ".join(f"{k}={v}" for k, v in row.items()))
+
+
 def quality_gate(df: DataFrame, rules: Sequence[Rule] = CATALOG_RULES) -> list[dict]:
     """Evaluate the rules over the whole table and raise if any fails.
 
-    Only the small per-rule report reaches the driver. Returns the report
+    Only the small per-rule report reaches the driver; on failure it is logged
+    whole, with the counts of every rule. Returns the report
     rows when every rule passes; the caller then writes ``df`` unchanged.
     """
     report = [r.asDict() for r in validate(df, rules).collect()]
     failed = [r for r in report if not r["success"]]
     if failed:
+        _log_report(report)
         raise QualityGateError(failed)
     return report
 

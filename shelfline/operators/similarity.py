@@ -6,8 +6,7 @@ first), two sets with similarity at least t share a token among the first
 ``|x| - ceil(t*|x|) + 1`` tokens of each. Products are first collapsed to
 distinct (brand, token set) nodes, so identical names never multiply pairs;
 nodes are joined on (brand, prefix token), filtered by size, and verified
-exactly. Groups are the connected components of the verified links, found
-by iterative min-label propagation with a checkpoint per round.
+exactly. Groups are the connected components of the verified links.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.operators.components import component_labels
 from shelfline.session import shared_dir
 
 
@@ -60,30 +60,11 @@ def similar_pairs(nodes: DataFrame, group: str, num: int, den: int) -> DataFrame
     return cand.where(inter * den >= union * num).select("src", "dst")
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(vertex, label) where label is the smallest vertex of its component.
-
-    Each round gives every vertex the smallest label among itself and its
-    neighbours; rounds stop when no label changes. Labels are checkpointed
-    each round so lineage stays short.
-    """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"),
-                                                              F.col("src").alias("dst")))
-    both = both.checkpoint(eager=True)
-    labels = vertices.select(F.col("vertex"), F.col("vertex").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offered = (both.join(labels.withColumnRenamed("vertex", "src"), "src")
-                   .select(F.col("dst").alias("vertex"), F.col("label").alias("offer")))
-        best = offered.groupBy("vertex").agg(F.min("offer").alias("offer"))
-        new = (labels.join(best, "vertex", "left")
-               .select("vertex", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                       (F.col("offer") < F.col("label")).alias("_changed")))
-        new = new.checkpoint(eager=True)
-        changed = new.where(F.col("_changed")).limit(1).count()
-        labels = new.drop("_changed")
-        if changed == 0:
-            break
-    return labels
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """(vertex, label) where label is the smallest vertex of its component."""
+    labels = component_labels(edges)
+    return (vertices.select("vertex").join(labels, "vertex", "left")
+            .select("vertex", F.coalesce("label", "vertex").alias("label")))
 
 
 def near_duplicate_groups(products: DataFrame, key: str = "id", group: str = "brand",

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from shelfline import catalog as C
 from shelfline.operators.cleaning import clean_catalog
 from shelfline.operators.history import merge_current, representatives
+from shelfline.session import run_dir
 from shelfline.sources.storage import _jvm_fs, is_complete, path_exists
 
 _ENTRY = re.compile(r"^(\d{10})-(a|b)-(.*)$")
@@ -83,25 +84,24 @@ def upsert_snapshots(raw: DataFrame, root: str, order: list[str] | None = None)
 
     The representatives of all snapshots are computed once (one job, stored
     partitioned by snapshot); each merge then reads only its snapshot's
-    partition. The log records every merged snapshot, so a restart resumes
-    with the next unmerged one. ``order`` fixes the merge order (default:
-    name order); any order gives the same table.
+    partition. The log records every merged snapshot with a digest of its
+    rows, so a restart resumes with the next unmerged one, and a snapshot
+    that has got late rows since is merged again. ``order`` fixes the merge
+    order (default: name order); any order gives the same table.
     """
     spark = raw.sparkSession
-    base = root.rstrip("/")
-    staged = f"{base}/_incoming"
+    staged = run_dir(spark, "snapshots-to-merge")
     processed = clean_catalog(raw)
-    if not is_complete(spark, staged):
-        (representatives(processed).write.mode("overwrite")
-         .partitionBy(C.SNAPSHOT_COL).parquet(staged))
+    representatives(processed).write.partitionBy(C.SNAPSHOT_COL).parquet(staged)
     # Read with the known schema so snapshot names stay text whatever they look like.
     stored = spark.read.schema(processed.schema).parquet(staged)
-    names = order if order is not None else sorted(
-        r[0] for r in stored.select(C.SNAPSHOT_COL).distinct().collect())
+    content = F.hex(F.bit_xor(F.xxhash64(*[c for c in processed.columns if c != C.SNAPSHOT_COL])))
+    found = stored.groupBy(C.SNAPSHOT_COL).agg(F.concat_ws("-", F.count(F.lit(1)), content).alias("digest"))
+    labels = {r[0]: f"{r[0]}-{r['digest']}" for r in found.collect()}  # one row per export day
     done = merged_labels(spark, root)
-    for name in names:
-        if name in done:
+    for name in order if order is not None else sorted(labels):
+        if name not in labels or labels[name] in done:
             continue
         part = stored.where(F.col(C.SNAPSHOT_COL) == F.lit(name))
-        merge_into_current(part.select(*processed.columns), root, name, reduced=True)
+        merge_into_current(part.select(*processed.columns), root, labels[name], reduced=True)
     return read_current(spark, root)

@@ -78,11 +78,11 @@ def build_star_schema(processed: DataFrame, model_zone: str) -> list[WrittenData
     ):
         path = f"{zone}/{table}"
         n = write_counted(build_dimension(processed, src, name_col, key_col), path)
-        dims[src] = (read_dataset(spark, path), name_col, key_col, n)
+        dims[src] = (read_dataset(spark, path), name_col, key_col)
         out.append(WrittenDataset(table, path, n))
     keyed = processed
-    for src, (stored, name_col, key_col, n) in dims.items():
-        keyed = lookup_keys(keyed, stored, src, name_col, key_col, dim_rows=n)
+    for src, (stored, name_col, key_col) in dims.items():
+        keyed = lookup_keys(keyed, stored, src, name_col, key_col)
     for table, frame in ((C.DIM_PRODUCT, dim_product(keyed)),
                          (C.FACT_REVIEWS, fact_reviews(processed))):
         path = f"{zone}/{table}"

@@ -134,12 +134,20 @@ def _overlaps(a: str, b: str) -> bool:
     return a.startswith(b) or b.startswith(a)
 
 
+def _dataset_folder(file: str) -> str:
+    """The folder of the dataset that ``file`` belongs to, above any partition folders."""
+    folder = file.rsplit("/", 1)[0]
+    while "=" in folder.rsplit("/", 1)[-1]:
+        folder = folder.rsplit("/", 1)[0]
+    return folder
+
+
 def publish(df: DataFrame, uri: str | None, dataset: str, required: bool = True) -> bool:
     """Write ``df`` whole to ``<uri>/<dataset>``, replacing any earlier copy.
 
     Returns False (writing nothing) when no destination is given and
     publishing is optional; raises ValueError when it is required, or when
-    the destination overlaps one of the input files. Any file system Spark
+    the destination lies in, on or above a dataset that ``df`` reads. Any file system Spark
     can reach works (``file://``, ``hdfs://``, ``s3a://``, ``abfss://`` with
     its connector on the class path).
     """
@@ -148,7 +156,7 @@ def publish(df: DataFrame, uri: str | None, dataset: str, required: bool = True)
             raise ValueError("a publish destination is required")
         return False
     target = f"{uri.rstrip('/')}/{dataset}"
-    for src in df.inputFiles():
+    for src in {_dataset_folder(file) for file in df.inputFiles()}:
         if _overlaps(src, target):
             raise ValueError(f"destination {target} overlaps source {src}")
     write_dataset(df, target)

@@ -10,11 +10,9 @@ repeats output. ``run_available`` processes what has arrived and stops.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from shelfline import catalog as C
@@ -23,7 +21,7 @@ from shelfline.operators import quality
 from shelfline.operators.cleaning import clean_catalog
 from shelfline.plans.current import merge_into_current
 from shelfline.plans.refresh import extract_exports
-from shelfline.session import ship_package
+from shelfline.sources.storage import path_exists
 
 
 def read_arrivals(spark: SparkSession, source: str, schema: StructType | str,
@@ -68,49 +66,42 @@ def clean_stream(spark: SparkSession, source: str, schema, sink: str, checkpoint
 
 
 def dedupe_stream(spark: SparkSession, source: str, schema, sink: str, checkpoint: str,
-                  repeat_window: str = "7 days", files_per_batch: int | None = 1) -> StreamingQuery:
+                  files_per_batch: int | None = 1) -> StreamingQuery:
     """Append each distinct raw row once; exact repeats (all columns equal) are dropped.
 
-    Repeats share their landing time, so deduplication state older than
-    ``repeat_window`` behind the newest landing time is evicted.
+    Repeats share their landing time, so each batch is compared with the stored
+    rows of its own landing dates only, however far behind they arrive. Read the
+    result with ``read_deduplicated``.
     """
     rows = read_arrivals(spark, source, schema, files_per_batch)
-    distinct = rows.withWatermark(C.LANDED_AT_COL, repeat_window).dropDuplicates(rows.columns)
-    return (distinct.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start(sink))
+    day = F.to_date(C.LANDED_AT_COL).alias("landed_date")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.distinct()
+        if path_exists(spark, sink):
+            days = batch.select(day).distinct()
+            stored = spark.read.schema(f"{_columns(batch)}, landed_date date, batch_id bigint").parquet(sink) \
+                .where(F.col("batch_id") != batch_id)  # a replayed batch replaces its own rows
+            same_days = stored.join(days, stored["landed_date"].eqNullSafe(days["landed_date"]), "left_semi")
+            fresh = batch.subtract(same_days.select(*batch.columns))
+        (fresh.select("*", day, F.lit(batch_id).cast("bigint").alias("batch_id"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("landed_date", "batch_id").parquet(sink))
+
+    return (rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
 
 
-# ---------------------------------------------------------------- per-day counts with lateness
+def _columns(frame: DataFrame) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in frame.schema)
 
 
-COUNT_SCHEMA = "snapshot_date date, on_time_count bigint, too_late_count bigint, is_final boolean"
-COUNT_STATE = "on_time bigint, too_late bigint, final boolean"
+def read_deduplicated(spark: SparkSession, sink: str) -> DataFrame:
+    """The distinct rows stored by ``dedupe_stream``."""
+    return spark.read.parquet(sink).drop("landed_date", "batch_id")
 
 
-def _count_day(key, chunks, state: GroupState):
-    """Running counts of one export day; final once the landing watermark passes its deadline.
-
-    The state is three numbers per day, kept after the day is final so rows
-    that arrive even later still count as too late.
-    """
-    day = key[0]
-    on_time, too_late, final = state.get if state.exists else (0, 0, False)
-    if state.hasTimedOut:
-        final = True
-    else:
-        for pdf in chunks:
-            late = int(pdf["too_late"].sum())
-            too_late += late
-            on_time += len(pdf) - late
-    deadline = pd.Timestamp(day).tz_localize("UTC") + pd.Timedelta(hours=72)
-    deadline_ms = int(deadline.timestamp() * 1000)
-    if not final and deadline_ms <= state.getCurrentWatermarkMs():
-        final = True
-    state.update((on_time, too_late, final))
-    if not final:
-        state.setTimeoutTimestamp(deadline_ms)
-    yield pd.DataFrame({"snapshot_date": [day], "on_time_count": [on_time],
-                        "too_late_count": [too_late], "is_final": [final]})
+# ---------------------------------------------------------------- per-day counts with lateness
 
 
 def with_lateness(rows: DataFrame, allowed_hours: int = 72) -> DataFrame:
@@ -124,21 +115,15 @@ def with_lateness(rows: DataFrame, allowed_hours: int = 72) -> DataFrame:
 def snapshot_counts_stream(spark: SparkSession, source: str, schema, counts: str,
                            late_rows: str, checkpoint: str, allowed_hours: int = 72,
                            files_per_batch: int | None = 1) -> list[StreamingQuery]:
-    """Per export day, on-time and too-late row counts; a day is final once landing passes its deadline.
+    """Per export day, counts of rows landed within ``allowed_hours`` and of those landed later.
 
-    State per day lives in ``applyInPandasWithState`` with an event-time
-    timeout on the landing-time watermark: when the stream has seen a row
-    landed after day + ``allowed_hours``, the day's final row is emitted and
-    its state dropped. Provisional counts are emitted as they change. The
-    too-late rows go to their own sink.
+    A running grouped count without a watermark: every row is counted, in whatever
+    order rows arrive, and the state is two numbers per day. The too-late rows go
+    to their own sink.
     """
-    ship_package(spark)
     rows = with_lateness(read_arrivals(spark, source, schema, files_per_batch), allowed_hours)
-    counted = (rows.select(C.LANDED_AT_COL, "snapshot_date", "too_late")
-               .withWatermark(C.LANDED_AT_COL, "0 seconds")
-               .groupBy("snapshot_date")
-               .applyInPandasWithState(_count_day, COUNT_SCHEMA, COUNT_STATE, "update",
-                                       GroupStateTimeout.EventTimeTimeout))
+    counted = rows.groupBy("snapshot_date").agg(
+        F.count_if(~F.col("too_late")).alias("on_time_count"), F.count_if("too_late").alias("too_late_count"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, counts, batch_id)

@@ -31,13 +31,14 @@ def test_keys_do_not_depend_on_partitioning(spark):
     assert a == b
 
 
-def test_range_partitioned_keys_equal_single_task_keys(spark):
-    # Invented values, including a null and repeats, numbered both ways.
+def test_keys_follow_the_order_of_the_values(spark):
+    # Invented values, including a null and repeats.
     values = spark.range(3000).select(
         F.when(F.col("id") % 97 == 0, F.lit(None)).otherwise(
             F.concat(F.lit("v"), (F.col("id") % 1200).cast("string"))).alias("v"))
     single = {tuple(r) for r in dense_key(values, "v", "k").collect()}
-    ranged = {tuple(r) for r in dense_key(values, "v", "k", single_task_limit=100).collect()}
+    ordered = sorted({r.v for r in values.collect()}, key=lambda v: (v is None, v))
+    ranged = {(v, i) for i, v in enumerate(ordered)}
     assert single == ranged
     keys = sorted(k for _, k in single)
     assert keys == list(range(len(keys)))

@@ -56,7 +56,7 @@ def test_clean_stream_equals_batch(spark, scratch):
 def test_dedupe_stream_drops_exact_repeats(spark, scratch):
     _run(spark, f"{scratch}/in", lambda: S.dedupe_stream(spark, f"{scratch}/in", SCHEMA,
                                                          f"{scratch}/out", f"{scratch}/ck"))
-    assert _bag(spark.read.parquet(f"{scratch}/out")) == _bag(_all_rows(spark).distinct())
+    assert _bag(S.read_deduplicated(spark, f"{scratch}/out")) == _bag(_all_rows(spark).distinct())
 
 
 def test_counts_stream_counts_late_rows(spark, scratch):
