@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame
 from shelfline.session import run_dir, ship_package
 
 
-def staged(frame: DataFrame, job: str) -> DataFrame:
+def staged(frame: DataFrame, job: str, compression: str = "snappy") -> DataFrame:
     """Write ``frame`` under the shared checkpoint folder and read it back.
 
     Later steps then start from files that survive lost executors.
     """
     path = run_dir(frame.sparkSession, job)
-    frame.write.parquet(path)
+    frame.write.option("compression", compression).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

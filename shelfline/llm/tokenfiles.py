@@ -6,8 +6,8 @@ a stream of control bytes apart from the data bytes, so a reader looks up the
 lengths of four values at a time and gathers all values without a branch.
 
 A token folder holds ``ranks`` (the id of each rank) and ``documents``: rows in
-ascending key order over files in name order, each with its position, token
-count, control bytes and data bytes.
+ascending key order over files in name order, each with its file's number, the ids
+before it in the file, its token count, control bytes and data bytes.
 """
 
 from __future__ import annotations
@@ -25,7 +25,6 @@ from shelfline.llm.pieces import PieceTable
 
 #: Data bytes of the four values behind each control byte.
 LENGTHS = np.array([[(c >> 2 * k & 3) + 1 for k in range(4)] for c in range(256)], np.uint8)
-PART_BITS = 33  # row positions hold the file's number above this many bits
 
 
 def binary_array(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
@@ -106,7 +105,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, key: st
     ``folder`` must not exist yet.
     """
     spark = docs.sparkSession
-    encoded = staged(token_ids(docs, tokenizer_file, key, text, end_id), "token-ids")
+    encoded = staged(token_ids(docs, tokenizer_file, key, text, end_id), "token-ids", "zstd")
 
     def count(batches) -> list:
         totals = np.zeros(0, np.int64)
@@ -135,9 +134,19 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, key: st
                 "data": binary_array(data, n_data)}
 
     kind = docs.select(key).schema[0].dataType.simpleString()
-    ordered = encoded.select(F.col(key).alias("key"), "ids").repartitionByRange("key").sortWithinPartitions("key")
-    (map_batches(ordered, each, f"key {kind}, n_tokens bigint, control binary, data binary")
-     .withColumn("position", F.monotonically_increasing_id()).withColumnRenamed("key", key)
+    def place(batches) -> list:
+        total = 0
+        for batch in batches:
+            ends = total + np.cumsum(batch.column(1).to_numpy())
+            total = int(ends[-1]) if len(ends) else total
+            columns = dict(zip(batch.schema.names, batch.columns))
+            yield columns | {"first": ends - batch.column(1).to_numpy()}
+
+    schema = f"key {kind}, n_tokens bigint, control binary, data binary"
+    packed = map_batches(encoded.select(F.col(key).alias("key"), "ids"), each, schema)
+    ordered = packed.repartitionByRange("key").sortWithinPartitions("key")
+    (map_stream(ordered, place, f"{schema}, first bigint")
+     .withColumn("part", F.spark_partition_id()).withColumnRenamed("key", key)
      .write.option("compression", "none").parquet(f"{folder}/documents"))
 
 
@@ -152,20 +161,17 @@ def read_token_files(spark: SparkSession, folder: str, key: str = "doc_id") -> D
     files = spark.read.parquet(f"{folder}/documents")
     kind = files.select(key).schema[0].dataType.simpleString()
 
+    totals = files.groupBy("part").agg(F.sum("n_tokens").alias("total"))
+    before = F.sum("total").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    parts = totals.select("part", F.coalesce(before, F.lit(0)).alias("before"))  # one row per file
+
     def each(batch: pa.RecordBatch) -> dict:
         counts = batch.column(2).to_numpy()
         ranks = unpack(joined_bytes(batch.column(3)), joined_bytes(batch.column(4)), counts)
         ids = binary_array(ids_of.value[ranks].view(np.uint8), counts * 4)
-        return {"key": batch.column(0), "position": batch.column(1), "n_tokens": counts, "ids": ids}
+        return {"key": batch.column(0), "start": batch.column(1), "n_tokens": counts, "ids": ids}
 
-    read = map_batches(files.select(F.col(key).alias("key"), "position", "n_tokens", "control", "data"), each,
-                       f"key {kind}, position bigint, n_tokens bigint, ids binary")
-    part = F.shiftright("position", PART_BITS)
-    sizes = files.select("position", "n_tokens", part.alias("part"))
-    totals = sizes.groupBy("part").agg(F.sum("n_tokens").alias("total"))
-    before = F.sum("total").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
-    parts = totals.select("part", F.coalesce(before, F.lit(0)).alias("before"))  # one row per file
-    inside = F.sum("n_tokens").over(Window.partitionBy("part").orderBy("position")) - F.col("n_tokens")
-    starts = (sizes.withColumn("inside", inside).join(F.broadcast(parts), "part")
-              .select("position", (F.col("before") + F.col("inside")).alias("start")))
-    return read.join(starts, "position").select(F.col("key").alias(key), "start", "n_tokens", "ids")
+    placed = files.join(F.broadcast(parts), "part").select(
+        F.col(key).alias("key"), (F.col("before") + F.col("first")).alias("start"), "n_tokens", "control", "data")
+    return map_batches(placed, each, f"key {kind}, start bigint, n_tokens bigint, ids binary") \
+        .withColumnRenamed("key", key)
