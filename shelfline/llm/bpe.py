@@ -28,10 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.llm.frames import map_batches, text_values
-from shelfline.llm.pieces import PieceTable
-
-#: The pre-tokenizer's pattern: contractions, letters, digits, other signs, white space.
-WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+from shelfline.llm.pieces import WORDS, PieceTable
 
 
 def byte_symbols() -> dict[str, int]:
@@ -137,7 +134,8 @@ class TokenAutomaton:
 def _automaton(spec: str) -> tuple[TokenAutomaton, PieceTable]:
     """One automaton and its known pieces per Python worker, kept between tasks."""
     automaton = TokenAutomaton(spec)
-    return automaton, PieceTable(lambda parts: [np.array(automaton.encode(p), np.int32).tobytes() for p in parts])
+    return automaton, PieceTable(lambda words: [np.array(automaton.encode(w), np.int32).tobytes() for w in words],
+                                 automaton.special)
 
 
 def tokenizer_spec(docs: DataFrame, tokenizer_file: str) -> Broadcast:

@@ -9,7 +9,13 @@ different pieces than words.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from itertools import chain
+
+import regex
+
+#: The tokenizer's split pattern: contractions, letters, digits, other signs, white space.
+WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 #: A space inside or at the end of a run of white space; no cut may be made before it.
 INSIDE_RUN = re.compile(r"\s (?=\s|\Z)")
@@ -34,27 +40,42 @@ def pieces(text: str) -> list[str]:
 
 
 class PieceTable:
-    """Numbers pieces and keeps what ``encode`` gives for each, up to ``limit`` pieces.
+    """Keeps what ``encode`` gives for each piece and for each word within the pieces.
 
-    ``encode`` maps a list of new pieces to one entry each. When the table is full
-    it starts anew, which costs time but changes no result.
+    ``encode`` maps a list of new words to the bytes of their token ids. A corpus has
+    more different pieces than words, as signs and line ends stick to them, so a new
+    piece is put together from its words. Pieces that hold one of the ``whole`` strings
+    (special tokens) are not split. A full table starts anew, which costs time but
+    changes no result.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list], limit: int = 400_000) -> None:
-        self.encode, self.limit = encode, limit
-        self.known: dict[str, object] = {}
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], whole: Iterable[str] = (),
+                 max_pieces: int = 200_000, max_words: int = 500_000) -> None:
+        self.encode, self.whole = encode, tuple(whole)
+        self.max_pieces, self.max_words = max_pieces, max_words
+        self.known: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
 
-    def look_up(self, text: str) -> list:
-        """The entries of all pieces of ``text``, in order."""
+    def look_up(self, text: str) -> list[bytes]:
+        """The token ids of all pieces of ``text``, in order."""
         parts = pieces(text)
         known = self.known
         try:
             return list(map(known.__getitem__, parts))
         except KeyError:
             new = [p for p in dict.fromkeys(parts) if p not in known]
-            if len(known) + len(new) > self.limit:
+            if len(known) + len(new) > self.max_pieces:
                 known.clear()
                 new = list(dict.fromkeys(parts))
-            known.update(zip(new, self.encode(new)))
+            self._learn(new)
             return list(map(known.__getitem__, parts))
 
+    def _learn(self, new: list[str]) -> None:
+        split = [[p] if any(s in p for s in self.whole) else WORDS.findall(p) for p in new]
+        words = self.words
+        unseen = [w for w in dict.fromkeys(chain.from_iterable(split)) if w not in words]
+        if len(words) + len(unseen) > self.max_words:
+            words.clear()
+            unseen = list(dict.fromkeys(chain.from_iterable(split)))
+        words.update(zip(unseen, self.encode(unseen)))
+        self.known.update((p, b"".join(map(words.__getitem__, parts))) for p, parts in zip(new, split))

@@ -12,6 +12,7 @@ before it in the file, its token count, control bytes and data bytes.
 
 from __future__ import annotations
 
+import os
 from functools import lru_cache
 
 import numpy as np
@@ -73,11 +74,13 @@ def _piece_table(spec: str) -> PieceTable:
     """One tokenizer and its known pieces per Python worker, kept between tasks."""
     from tokenizers import Tokenizer
 
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     tokenizer = Tokenizer.from_str(spec)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return PieceTable(lambda parts: [np.array(e.ids, "<u4").tobytes() for e in
-                                     tokenizer.encode_batch_fast(parts, add_special_tokens=False)])
+    return PieceTable(lambda words: [np.array(e.ids, "<u4").tobytes() for e in
+                                     tokenizer.encode_batch_fast(words, add_special_tokens=False)],
+                      [t.content for t in tokenizer.get_added_tokens_decoder().values()])
 
 
 def token_ids(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text",
