@@ -7,7 +7,7 @@ each merge (a, b) -> ab then adds a gadget: ``b`` may no longer follow ``a``,
 follow ``b``. States are named by the token last read. With 50,000 merges the
 full table would have billions of entries, so an arc is compiled when a word
 first needs it, by undoing the gadgets that made its two tokens, latest first,
-and kept in the table.
+and kept in the table. A full table starts anew.
 
 Encoding walks a word through the table, longest arc first, and steps back from
 dead ends (each position is given up at most once). Since the automaton accepts
@@ -30,6 +30,8 @@ from pyspark.sql import functions as F
 from shelfline.llm.frames import map_batches, text_values
 from shelfline.llm.pieces import WORDS, PieceTable
 
+MAX_ARCS = 400_000  # compiled arcs that a task keeps
+
 
 def byte_symbols() -> dict[str, int]:
     """The printable character that stands for each byte in the vocabulary file."""
@@ -97,6 +99,8 @@ class TokenAutomaton:
                 if token is not None and to not in dead:
                     follows = state < 0 or table.get((state, token))
                     if follows is None:
+                        if len(table) >= MAX_ARCS:
+                            table.clear()
                         follows = table[state, token] = self._compile(state, token)
                     if follows:
                         break
