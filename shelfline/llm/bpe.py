@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from shelfline.llm.frames import map_batches, text_values
 from shelfline.llm.pieces import WORDS, PieceTable
 
-MAX_ARCS = 400_000  # compiled arcs that a task keeps
+MAX_ARCS = 700_000  # compiled arcs that a task keeps
 
 
 def byte_symbols() -> dict[str, int]:
@@ -40,18 +40,28 @@ def byte_symbols() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
 
 
+def arc_labels(spec: dict) -> dict[int, bytes]:
+    """The bytes of each token of a tokenizer file; special tokens stand for their own text."""
+    symbols = byte_symbols()
+    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+    labels = {i: bytes(symbols[c] for c in t) for t, i in spec["model"]["vocab"].items() if t not in special}
+    return labels | {i: t.encode() for t, i in special.items()}
+
+
+def joined_labels(labels: dict[int, bytes], ids: list[int]) -> str:
+    """The text of ``ids``; bytes that are no UTF-8 become replacement characters."""
+    return b"".join(map(labels.__getitem__, ids)).decode("utf-8", errors="replace")
+
+
 class TokenAutomaton:
     """The automaton of one tokenizer file (its JSON text)."""
 
     def __init__(self, spec: str) -> None:
         spec = json.loads(spec)
-        symbols = byte_symbols()
-        spell = lambda token: bytes(symbols[c] for c in token)
         vocab = spec["model"]["vocab"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.labels = {i: spell(t) for t, i in vocab.items() if t not in self.special}
-        self.labels |= {i: t.encode() for t, i in self.special.items()}
-        self.ids = {spell(t): i for t, i in vocab.items() if t not in self.special}
+        self.labels = arc_labels(spec)
+        self.ids = {self.labels[i]: i for t, i in vocab.items() if t not in self.special}
         self.merged: dict[tuple[int, int], int] = {}  # pair -> when its gadget was added
         self.made: dict[int, tuple[int, int, int]] = {}  # token -> when, and from which pair
         for when, pair in enumerate(spec["model"]["merges"]):
@@ -125,13 +135,15 @@ class TokenAutomaton:
                     out += self.encode_word(word.encode())
         return out
 
-    def decode_bytes(self, ids: list[int]) -> bytes:
-        """The arc labels of ``ids``, joined."""
-        return b"".join(map(self.labels.__getitem__, ids))
-
     def decode(self, ids: list[int]) -> str:
-        """The text of ``ids``; bytes that are no UTF-8 become replacement characters."""
-        return self.decode_bytes(ids).decode("utf-8", errors="replace")
+        """The text of ``ids``: the labels of the arcs, joined."""
+        return joined_labels(self.labels, ids)
+
+
+@lru_cache(maxsize=1)
+def _labels(spec: str) -> dict[int, bytes]:
+    """One tokenizer's arc labels per Python worker: all that decoding needs."""
+    return arc_labels(json.loads(spec))
 
 
 @lru_cache(maxsize=1)
@@ -174,10 +186,10 @@ def decode_ids(rows: DataFrame, tokenizer_file: str, ids: str = "ids", text: str
     at, names = rows.columns.index(ids), rows.columns
 
     def each(batch: pa.RecordBatch) -> dict:
-        automaton = _automaton(spec.value)[0]
+        labels = _labels(spec.value)
         values, column = batch.column(at).values.to_numpy(), batch.column(at)
         starts = column.offsets.to_numpy()
-        texts = [automaton.decode(values[a:b].tolist()) for a, b in zip(starts[:-1], starts[1:])]
+        texts = [joined_labels(labels, values[a:b].tolist()) for a, b in zip(starts[:-1], starts[1:])]
         return {c: batch.column(i) for i, c in enumerate(names)} | {text: texts}
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name != text)

@@ -50,7 +50,7 @@ class PieceTable:
     """
 
     def __init__(self, encode: Callable[[list[str]], list[bytes]], whole: Iterable[str] = (),
-                 max_pieces: int = 200_000, max_words: int = 500_000) -> None:
+                 max_pieces: int = 200_000, max_words: int = 700_000) -> None:
         self.encode, self.whole = encode, tuple(whole)
         self.max_pieces, self.max_words = max_pieces, max_words
         self.known: dict[str, bytes] = {}
