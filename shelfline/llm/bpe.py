@@ -18,17 +18,17 @@ arc labels, the bytes of each token.
 from __future__ import annotations
 
 import json
+from array import array
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.llm.frames import map_batches, text_values
-from shelfline.llm.pieces import WORDS, PieceTable
+from shelfline.llm.words import WordSplitter, WordTable
 
 MAX_ARCS = 700_000  # compiled arcs that a task keeps
 
@@ -48,9 +48,18 @@ def arc_labels(spec: dict) -> dict[int, bytes]:
     return labels | {i: t.encode() for t, i in special.items()}
 
 
-def joined_labels(labels: dict[int, bytes], ids: list[int]) -> str:
-    """The text of ``ids``; bytes that are no UTF-8 become replacement characters."""
-    return b"".join(map(labels.__getitem__, ids)).decode("utf-8", errors="replace")
+class ArcLabels:
+    """The bytes that each token id stands for, as one Arrow array."""
+
+    def __init__(self, labels: dict[int, bytes]) -> None:
+        self.by_id = pa.array([labels.get(i, b"") for i in range(max(labels) + 1)], pa.large_binary())
+
+    def texts(self, ids: np.ndarray, ends: np.ndarray) -> list[str]:
+        """The texts of ``ids`` cut at ``ends``; bytes that are no UTF-8 become replacement characters."""
+        spelled = self.by_id.take(pa.array(ids))
+        cuts = np.frombuffer(spelled.buffers()[1], np.int64)[ends].tolist()
+        data = memoryview(spelled.buffers()[2] or b"")
+        return [str(data[a:b], "utf-8", "replace") for a, b in zip(cuts[:-1], cuts[1:])]
 
 
 class TokenAutomaton:
@@ -77,8 +86,7 @@ class TokenAutomaton:
         #: Only tokens that the merges give for their own bytes label an arc.
         self.ids = {spelled: t for spelled, t in self.ids.items() if made_whole[t]}
         self.longest = max(map(len, self.ids))
-        self.split = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") \
-            if self.special else None
+        self.splitter = WordSplitter(self.special)
 
     def _compile(self, state: int, token: int, before: float = float("inf")) -> bool:
         """Whether the arc is there once all merges older than ``before`` have their gadgets."""
@@ -94,9 +102,11 @@ class TokenAutomaton:
             else:
                 return True
 
-    def encode_word(self, word: bytes) -> list[int]:
-        """The token ids of one pre-split word."""
-        ids, table = self.ids, self.table
+    def encode_word(self, text: str) -> list[int]:
+        """The token ids of one pre-split word; a special token's string gives its id."""
+        if text in self.special:
+            return [self.special[text]]
+        word, ids, table = text.encode(), self.ids, self.table
         if word in ids:
             return [ids[word]]
         n, longest = len(word), self.longest
@@ -125,33 +135,25 @@ class TokenAutomaton:
         return path
 
     def encode(self, text: str) -> list[int]:
-        """Token ids of a text; a special token's string gives its id."""
-        out: list[int] = []
-        for part in self.split.split(text) if self.split else [text]:
-            if part in self.special:
-                out.append(self.special[part])
-            else:
-                for word in WORDS.findall(part):
-                    out += self.encode_word(word.encode())
-        return out
+        """The token ids of a text."""
+        return [i for word in self.splitter.split(text) for i in self.encode_word(word)]
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``: the labels of the arcs, joined."""
-        return joined_labels(self.labels, ids)
+        return ArcLabels(self.labels).texts(np.array(ids, np.int32), np.array([0, len(ids)]))[0]
 
 
 @lru_cache(maxsize=1)
-def _labels(spec: str) -> dict[int, bytes]:
+def _labels(spec: str) -> ArcLabels:
     """One tokenizer's arc labels per Python worker: all that decoding needs."""
-    return arc_labels(json.loads(spec))
+    return ArcLabels(arc_labels(json.loads(spec)))
 
 
 @lru_cache(maxsize=1)
-def _automaton(spec: str) -> tuple[TokenAutomaton, PieceTable]:
-    """One automaton and its known pieces per Python worker, kept between tasks."""
+def _word_table(spec: str) -> WordTable:
+    """One automaton and the words it has encoded per Python worker, kept between tasks."""
     automaton = TokenAutomaton(spec)
-    return automaton, PieceTable(lambda words: [np.array(automaton.encode(w), np.int32).tobytes() for w in words],
-                                 automaton.special)
+    return WordTable(automaton.splitter, lambda words: [array("i", automaton.encode_word(w)).tobytes() for w in words])
 
 
 def tokenizer_spec(docs: DataFrame, tokenizer_file: str) -> Broadcast:
@@ -169,8 +171,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text
     spec = tokenizer_spec(docs, tokenizer_file)
 
     def each(batch: pa.RecordBatch) -> dict:
-        table = _automaton(spec.value)[1]
-        found = [b"".join(table.look_up(t)) for t in text_values(batch.column(1))]
+        found = list(map(_word_table(spec.value).look_up, text_values(batch.column(1))))
         ends = np.cumsum([0, *map(len, found)]) // 4
         values = pa.array(np.frombuffer(b"".join(found), np.int32))
         return {"key": batch.column(0), "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)}
@@ -186,10 +187,8 @@ def decode_ids(rows: DataFrame, tokenizer_file: str, ids: str = "ids", text: str
     at, names = rows.columns.index(ids), rows.columns
 
     def each(batch: pa.RecordBatch) -> dict:
-        labels = _labels(spec.value)
-        values, column = batch.column(at).values.to_numpy(), batch.column(at)
-        starts = column.offsets.to_numpy()
-        texts = [joined_labels(labels, values[a:b].tolist()) for a, b in zip(starts[:-1], starts[1:])]
+        column = batch.column(at)
+        texts = _labels(spec.value).texts(column.values.to_numpy(), column.offsets.to_numpy())
         return {c: batch.column(i) for i, c in enumerate(names)} | {text: texts}
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name != text)

@@ -13,6 +13,7 @@ before it in the file, its token count, control bytes and data bytes.
 from __future__ import annotations
 
 import os
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from shelfline.llm.bpe import tokenizer_spec
 from shelfline.llm.frames import map_batches, map_stream, staged, text_values
-from shelfline.llm.pieces import PieceTable
+from shelfline.llm.words import WordSplitter, WordTable
 
 #: Data bytes of the four values behind each control byte.
 LENGTHS = np.array([[(c >> 2 * k & 3) + 1 for k in range(4)] for c in range(256)], np.uint8)
@@ -70,17 +71,17 @@ def unpack(control: np.ndarray, data: np.ndarray, counts: np.ndarray) -> np.ndar
 
 
 @lru_cache(maxsize=1)
-def _piece_table(spec: str) -> PieceTable:
-    """One tokenizer and its known pieces per Python worker, kept between tasks."""
+def _word_table(spec: str) -> WordTable:
+    """One tokenizer and the words it has encoded per Python worker, kept between tasks."""
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     tokenizer = Tokenizer.from_str(spec)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return PieceTable(lambda words: [np.array(e.ids, "<u4").tobytes() for e in
-                                     tokenizer.encode_batch_fast(words, add_special_tokens=False)],
-                      [t.content for t in tokenizer.get_added_tokens_decoder().values()])
+    special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+    return WordTable(WordSplitter(special), lambda words: [
+        array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
 
 
 def token_ids(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text",
@@ -90,9 +91,9 @@ def token_ids(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: s
     end = np.array([end_id], "<u4").tobytes()
 
     def each(batch: pa.RecordBatch) -> dict:
-        table = _piece_table(spec.value)
+        table = _word_table(spec.value)
         return {"key": batch.column(0),
-                "ids": [b"".join(table.look_up(t)) + end for t in text_values(batch.column(1))]}
+                "ids": [table.look_up(t) + end for t in text_values(batch.column(1))]}
 
     kind = docs.select(key).schema[0].dataType.simpleString()
     return map_batches(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), each,

@@ -6,6 +6,7 @@ import random
 import re
 import sys
 import tempfile
+from array import array
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -16,7 +17,8 @@ from tokenizers import Tokenizer
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[2]))
 
-from shelfline.llm import bpe, chats, ctw, decontaminate, lines, pieces, pii, quality, simhash, tokenfiles, toxicity
+from shelfline.llm import bpe, chats, ctw, decontaminate, lines, pii, quality, simhash, tokenfiles, toxicity
+from shelfline.llm.words import WordTable
 from shelfline.operators.components import component_labels
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -165,12 +167,15 @@ def test_context_tree_is_a_distribution_and_learns():
 def test_tokenizer_round_trip(spark, docs, empty):
     library = Tokenizer.from_file(FILE)
     automaton = bpe.TokenAutomaton(Path(FILE).read_text(encoding="utf-8"))
+    table = WordTable(automaton.splitter, lambda new: [array("i", automaton.encode_word(w)).tobytes() for w in new],
+                      size=100)
     rng = random.Random(4)
     texts = ["".join(rng.choice("ab  \n'stthe ingAB.,-é1") for _ in range(rng.randint(1, 40))) for _ in range(2000)]
-    for text in [*texts, "a" * 50, "   ", " <|endoftext|>  x"]:
+    ascii_signs = "".join(map(chr, range(128)))  # every one, alone and beside its neighbours
+    for text in [*texts, "a" * 50, "   ", " <|endoftext|>  x", ascii_signs, " ".join(ascii_signs), ascii_signs + "é"]:
         ids = library.encode(text, add_special_tokens=False).ids
         assert automaton.encode(text) == ids
-        assert [i for p in pieces.pieces(text) for i in automaton.encode(p)] == ids
+        assert array("i", table.look_up(text)).tolist() == ids  # a table of 100 words is often full
     assert automaton.decode([automaton.ids[b"\xc3"]]) == "�"
     found = bpe.decode_ids(bpe.encode_texts(docs, FILE), FILE).collect()
     expected = Counter((r.doc_id, tuple(library.encode(r.text or "", add_special_tokens=False).ids), r.text or "")
