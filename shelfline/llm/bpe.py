@@ -30,7 +30,8 @@ from pyspark.sql import functions as F
 from shelfline.llm.frames import map_batches, text_values
 from shelfline.llm.words import WordSplitter, WordTable
 
-MAX_ARCS = 700_000  # compiled arcs that a task keeps
+MAX_ARCS = 300_000  # compiled arcs that a task keeps
+MAX_WORDS = 300_000  # encoded words that a task keeps
 
 
 def byte_symbols() -> dict[str, int]:
@@ -153,7 +154,8 @@ def _labels(spec: str) -> ArcLabels:
 def _word_table(spec: str) -> WordTable:
     """One automaton and the words it has encoded per Python worker, kept between tasks."""
     automaton = TokenAutomaton(spec)
-    return WordTable(automaton.splitter, lambda words: [array("i", automaton.encode_word(w)).tobytes() for w in words])
+    return WordTable(automaton.splitter, lambda words: [array("i", automaton.encode_word(w)).tobytes() for w in words],
+                     MAX_WORDS)
 
 
 def tokenizer_spec(docs: DataFrame, tokenizer_file: str) -> Broadcast:

@@ -42,7 +42,7 @@ class WordTable:
     """
 
     def __init__(self, splitter: WordSplitter, encode: Callable[[list[str]], Iterable[bytes]],
-                 size: int = 700_000) -> None:
+                 size: int = 500_000) -> None:
         self.splitter, self.encode, self.size = splitter, encode, size
         self.known: dict[str, bytes] = {}
 
