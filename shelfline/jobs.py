@@ -196,6 +196,12 @@ def publish_processed(spark: SparkSession, folder: str) -> DataFrame:
     return T.written_report(spark, [result])
 
 
+def publish_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the newest snapshot's dimensions and fact together; report the rows readable there."""
+    root, written = _model(spark, folder)
+    return T.written_report(spark, [T.publish_dataset(spark, w.path, f"{root}/lake", w.name) for w in written])
+
+
 # ---------------------------------------------------------------- history
 
 
@@ -389,6 +395,15 @@ def extract_csv_exports(spark: SparkSession, folder: str) -> DataFrame:
     return extracted.report
 
 
+def publish_raw_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Land every CSV export, publish the raw tables as received, report the rows readable there."""
+    root = run_dir(spark, "publish_raw")
+    extracted = RF.extract_exports(tables.export_files(spark, folder), f"{root}/raw", f"{root}/_staging/records")
+    published = RF.publish_raw(spark, extracted.landed, f"{root}/lake")
+    return spark.createDataFrame([(w.source, w.name, w.row_count) for w in published],
+                                 "path string, dataset string, row_count bigint")
+
+
 def csv_record_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Records whose field count differs from the header, and the first bad-quote record per file."""
     records = _staged_records(spark, folder, "record_errors")

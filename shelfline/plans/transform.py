@@ -31,6 +31,7 @@ class WrittenDataset:
     name: str
     path: str
     row_count: int
+    source: str | None = None  # the export file of a raw table
 
 
 def transform_snapshot(raw_snapshot: DataFrame, name: str, processed_zone: str,

@@ -9,6 +9,7 @@ from shelfline.operators.cleaning import clean_catalog
 from shelfline.operators.history import latest_product_state
 from shelfline.operators.similarity import near_duplicate_groups
 from shelfline.plans.current import upsert_snapshots
+from shelfline.plans.refresh import extract_exports, publish_raw
 from shelfline.sources import exports as E
 from shelfline.sources.storage import publish
 from shelfline.streaming import catalog_streams as S
@@ -29,11 +30,24 @@ def test_odd_files_are_reported_and_landed_apart(spark, scratch):
     status = {r.path: r.status for r in report.collect()}
     assert status == {p: "failed" if p in ("bom.csv", "blank.csv", "none.csv") else "loaded" for p, _ in files}
     landed = E.land_files(records, report, f"{scratch}/raw")
-    tables = {path: spark.read.parquet(path) for _, path, _ in landed}
-    assert len(tables) == 5 and "raw_x" in {name for name, _, _ in landed}
+    tables = {path: spark.read.parquet(path) for _, path, *_ in landed}
+    assert len(tables) == 5 and "raw_x" in {name for name, *_ in landed}
     assert sorted((len(t.columns), t.count()) for t in tables.values()) == [(1, 1), (1, 1), (2, 1), (2, 2), (4, 1)]
 
 
+def test_raw_tables_are_published_apart_and_once(spark, scratch):
+    # Invented export files, two of one name.
+    files = [("d1/x.csv", b"a,b\n1,2\n1,2\n"), ("d2/x.csv", b"a\nleft\n"), ("none.csv", b"")]
+    landed = extract_exports(_listing(spark, files), f"{scratch}/raw", f"{scratch}/staging/records").landed
+    assert publish_raw(spark, landed, None) == []
+    assert publish_raw(spark, landed, f"{scratch}/raw") == []  # onto itself: refused, logged, nothing lost
+    for _ in range(2):
+        published = publish_raw(spark, landed, f"{scratch}/lake")
+    assert {w.source: w.row_count for w in published} == {"d1/x.csv": 2, "d2/x.csv": 1}
+    for table, copy in zip(landed, published):
+        assert spark.read.parquet(table.path).collect() == spark.read.parquet(copy.path).collect()
+
+
 def test_types_end_where_the_value_ends(spark):
     listing = _listing(spark, [("a.csv", b'n,m\n"12\n",inf\n'), ("b.csv", b"price,id\ninf,5\n")])
     records = E.parse_records(listing)
