@@ -45,9 +45,18 @@ DIGIT_OF = {word: str(d) for line in SPELLED for d, word in enumerate(line.split
 _WORD = "(?:" + "|".join(sorted(DIGIT_OF, key=len, reverse=True)) + ")"
 _AT = r"\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*"
 _DOT = r"\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*"
+#: Words that stand before "at" and a site's name in running text ("visit us at example.com"), not mailbox names.
+PROSE = (
+    "us me you him her them it more look see read find found visit available online live out now here there today free "
+    "page pages site website store shop buy order download register apply sign check learn listed posted published "
+    "hosted located works work is are was were be been and or not also only"
+).split()
+#: A spelled "at" between a possible mailbox name and a domain written with plain dots.
+_PLAIN_AT = (r"(?<=[\w%+-])(?=\s+at\s)" + "".join(rf"(?<!\b{word})" for word in PROSE)
+             + r"\s+at\s+(?=(?:[a-z0-9-]+\.)+(?-i:[a-z]{2,}|[A-Z]{2,})\b)")
 #: What the transducer rewrites; everything else is copied.
 REWRITE = re.compile(
-    rf"(?P<at>{_AT}|(?<=\w)\s+at\s+(?=[\w-]+(?:\s+dot\s+|{_DOT})\w))"
+    rf"(?P<at>{_AT}|(?<=\w)\s+at\s+(?=[\w-]+(?:\s+dot\s+|{_DOT})\w)|{_PLAIN_AT})"
     rf"|(?P<dot>{_DOT}|(?<=\w)\s+dot\s+(?=\w))"
     rf"|(?P<plus>\bplus\s+(?={_WORD}\b))"
     rf"|(?P<digits>\b{_WORD}(?:[\s-]+{_WORD}\b){{2,}})"
@@ -55,7 +64,9 @@ REWRITE = re.compile(
     rf"|(?P<look>[{re.escape(''.join(LOOKALIKES))}])", re.IGNORECASE)
 UNUSUAL = re.compile(f"[{INVISIBLE}{re.escape(''.join(LOOKALIKES))}]")
 BRACKETED = re.compile(r"[\[({<]\s*(?:at|dot|@|\.)\s*[\])}>]", re.IGNORECASE)
+AT_DOMAIN = re.compile(r"\bat\s+[a-z0-9-]+\.[a-z0-9-]", re.IGNORECASE)
 SPELLED_WORD = re.compile(_WORD, re.IGNORECASE)
+ANY_WORD = re.compile(r"\w+")
 
 def luhn(digits: str) -> bool:
     """Whether the last digit is the right check digit."""
@@ -97,8 +108,9 @@ def disguised(text: str) -> bool:
     """A quick test for anything that the transducer would rewrite in an identifier."""
     if not text.isascii() and UNUSUAL.search(text):
         return True
-    words = set(text.lower().replace("-", " ").split())
-    return "dot" in words or bool(BRACKETED.search(text)) or len(words & DIGIT_OF.keys()) > 1
+    words = ANY_WORD.findall(text.lower())
+    return (b"\1\1\1" in bytes(map(DIGIT_OF.__contains__, words)) or "dot" in words
+            or bool(BRACKETED.search(text) or AT_DOMAIN.search(text)))
 
 
 def normalise(text: str) -> tuple[str, list[int], list[int]]:

@@ -247,9 +247,12 @@ def test_personal_data():
         ("email", "a.b@c-d.example.org"), ("ip", "10.0.0.255"), ("phone", "+1 (017) 555-7713"), ("card", "4111 1111 1111 1111")]
     for hidden, kind in (("write jo.e at example dot com now", "email"), ("jоe@exаmple.com", "email"),
                          ("plus one two three four five five five one two one two", "phone"),
-                         ("jo​e [at] example (dot) com", "email")):
+                         ("jo​e [at] example (dot) com", "email"),
+                         ("+1 five five five 123 4567", "phone"), ("call (+1 five, or +1 (five five five) 123 4567)", "phone"),
+                         ("write to name at example.com.", "email")):
         assert [pii.KINDS[k] for _, k, _ in pii.hidden_spans(hidden, pii.plain_spans(hidden))] == [kind]
-    assert pii.hidden_spans("look at the dot. one two", []) == []
+    for plain in ("look at the dot. one two", "visit us at example.com", "we stayed at home.Then at 10.30 we left"):
+        assert pii.hidden_spans(plain, []) == []
     assert pii.plain_spans("1" * 50_000 + "@" * 50_000 + "." * 50_000) == []
 
 
