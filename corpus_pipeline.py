@@ -31,17 +31,25 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
     return remove_boilerplate(docs, sites=10)
 
 
+def numbered(docs: DataFrame, job: str) -> DataFrame:
+    """The documents with a number of their own in ``row_id``, whatever their ids; written once, so that it stays."""
+    return staged(docs.withColumn("row_id", F.monotonically_increasing_id()), job)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group; rows without an id stay."""
-    groups = near_duplicate_groups(docs, shingle=3, radius=2)
-    return docs.join(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"), "doc_id", "left_anti") \
-        .select(*docs.columns)
+    """One row of each near-duplicate group: the smallest id's first row, or a row without an id if none has one."""
+    rows = numbered(docs, "near-duplicate-rows")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id")
+    groups = near_duplicate_groups(rows.select(place.alias("place"), "text"), "place", shingle=3, radius=2)
+    extra = groups.where(F.col("place.row_id") != F.col("component_id.row_id")).select("place.row_id")
+    return rows.join(extra, "row_id", "left_anti").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no ten-word passage of a benchmark item; rows without an id stay."""
-    hits = benchmark_hits(docs, read_table(spark, folder, "benchmark"))
-    return docs.join(hits.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Rows that hold no ten-word passage of a benchmark item."""
+    rows = numbered(docs, "benchmark-rows")
+    hits = benchmark_hits(rows, read_table(spark, folder, "benchmark"), "row_id")
+    return rows.join(hits.where("n_hit > 0").select("row_id"), "row_id", "left_anti").select(*docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[2]))
 
+import corpus_pipeline
 from shelfline.llm import bpe, chats, ctw, decontaminate, lines, pii, quality, simhash, tokenfiles, toxicity
 from shelfline.llm.words import WordTable
 from shelfline.operators.components import component_labels
@@ -281,3 +282,18 @@ def test_benchmark_search_equals_plain_search(spark, docs, empty):
         assert Counter((r.doc_id, r.n_words, r.n_hit, tuple(r["items"])) for r in found) == expected
     assert decontaminate.benchmark_hits(empty, frame).count() == 0
     assert decontaminate.benchmark_hits(docs, frame.limit(0)).where("n_hit > 0").count() == 0
+
+
+def test_pipeline_filters_rows_not_ids(spark, tmp_path):
+    # Invented texts: copies and benchmark passages on rows with missing and repeated ids.
+    passage = "the quick brown fox jumps over the lazy dog near the river bank"
+    spark.createDataFrame([(1, passage)], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    other = [" ".join(f"{w}{i}" for i in range(40)) for w in ("ka", "lo", "mi", "ru")]
+    kept = lambda stage, rows: sorted(
+        ((r.doc_id, r.text) for r in stage(spark, spark.createDataFrame(rows, SCHEMA), str(tmp_path)).collect()), key=str)
+    row = lambda doc_id, text: (doc_id, text, "en", "s0", "x")
+    rows = [row(None, f"so {passage}"), row(None, other[0]), row(7, passage), row(7, other[1])]
+    assert kept(corpus_pipeline.drop_contaminated, rows) == [(7, other[1]), (None, other[0])]
+    rows = [row(None, other[0]), row(3, other[0]), row(3, other[0]), row(5, other[0]), row(5, other[1]),
+            row(None, other[2]), row(None, other[2]), row(3, other[3])]
+    assert kept(corpus_pipeline.drop_near_duplicates, rows) == [(3, other[0]), (3, other[3]), (5, other[1]), (None, other[2])]
