@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm.bpe import encode_texts
+from shelfline.llm.bpe import decode_ids, encode_texts
 from shelfline.llm.decontaminate import benchmark_hits
 from shelfline.llm.frames import staged
 from shelfline.llm.jobs import TOXIC_FROM, tokenizer_file, toxicity_model
@@ -53,8 +53,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """(doc_id, ids): the token ids of every remaining document."""
-    return encode_texts(docs, tokenizer_file())
+    """(doc_id, ids, decoded_sha256): every remaining document's token ids and the digest of the text they decode to."""
+    decoded = decode_ids(encode_texts(docs, tokenizer_file()), tokenizer_file())
+    return decoded.select("doc_id", "ids", F.sha2("text", 256).alias("decoded_sha256"))
 
 
 STAGES = [
@@ -62,7 +63,7 @@ STAGES = [
     ("line_dedup", drop_boilerplate_lines),
     ("simhash_near_dedup", drop_near_duplicates),
     ("benchmark_decontamination", drop_contaminated),
-    ("bpe_encoding", tokenize),
+    ("bpe_round_trip", tokenize),
 ]
 
 

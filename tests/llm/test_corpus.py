@@ -1,5 +1,6 @@
 """The corpus operators against plain restatements of what they promise, on small invented rows."""
 
+import hashlib
 import math
 import os
 import random
@@ -297,3 +298,9 @@ def test_pipeline_filters_rows_not_ids(spark, tmp_path):
     rows = [row(None, other[0]), row(3, other[0]), row(3, other[0]), row(5, other[0]), row(5, other[1]),
             row(None, other[2]), row(None, other[2]), row(3, other[3])]
     assert kept(corpus_pipeline.drop_near_duplicates, rows) == [(3, other[0]), (3, other[3]), (5, other[1]), (None, other[2])]
+
+
+def test_pipeline_decodes_its_token_ids(spark, docs):
+    digest = lambda text: hashlib.sha256((text or "").encode()).hexdigest()
+    found = corpus_pipeline.tokenize(spark, docs, "").collect()
+    assert Counter((r.doc_id, r.decoded_sha256) for r in found) == Counter((r.doc_id, digest(r.text)) for r in docs.collect())
