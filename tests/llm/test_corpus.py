@@ -143,7 +143,7 @@ def test_language_model_scores(spark, docs, empty):
     expected = Counter((r.doc_id, len(t), sum(counts[w] > 0 for w in t),
                         round(sum(math.log10((counts[w] + 0.5) / (n + 0.5 * (v + 1))) for w in t), 5))
                        for r, t in zip(rows, tokens))
-    results = [ctw.text_scores(docs, held, head_words=h).collect() for h in (5, 100_000)]
+    results = [ctw.text_scores(docs, held, head_words=h, head_grams=h).collect() for h in (5, 100_000)]
     for found in results:  # the split between frequent and joined words changes nothing
         assert Counter((r.doc_id, r.n_tokens, r.n_known, round(r.base_score, 5)) for r in found) == expected
         assert all(r.score < 0 and r.train_tokens == n for r in found)
@@ -153,7 +153,7 @@ def test_language_model_scores(spark, docs, empty):
 
 def test_context_tree_is_a_distribution_and_learns():
     words, depth = [b"banana", b"bandana", b"cabana", b""], 3
-    grams, _ = ctw.word_grams(words, depth)
+    grams, _ = next(ctw.text_grams(words, depth))
     levels = []
     for d in range(depth + 1):
         found, n = np.unique(grams & np.uint64((1 << 8 * (d + 1)) - 1), return_counts=True)
@@ -162,10 +162,24 @@ def test_context_tree_is_a_distribution_and_learns():
     for context in (b"ban", b"zzz"):
         start = np.uint64(int.from_bytes(context + b"\0", "big"))
         assert math.isclose((10 ** tree.log10(start | np.arange(256, dtype=np.uint64))).sum(), 1, rel_tol=1e-6)
-    score = lambda w: tree.log10(ctw.word_grams([w], depth)[0]).sum()
+    score = lambda w: tree.log10(next(ctw.text_grams([w], depth))[0]).sum()
     assert score(b"banana") > -1.5 > score(b"xqzzkv")
 
 
+def test_language_model_keeps_all_contexts_across_words(spark, docs):
+    from pyspark.sql import functions as F
+
+    added = ("one two " * 30, "one two one two one two", "two two two one one one")
+    rows = docs.collect() + [(100 + i, text, None, None, None) for i, text in enumerate(added)]
+    texts = [(r[1] or "").encode() for r in rows]
+    grams, text = next(ctw.text_grams(texts, 5))
+    levels = [np.unique(grams & ctw.low_bytes(d + 1), return_counts=True) for d in range(6)]
+    score = np.bincount(text, ctw.ContextTree([(g, n.astype(float)) for g, n in levels]).log10(grams))
+    found = ctw.text_scores(spark.createDataFrame(rows, SCHEMA), F.lit(False), head_grams=50).collect()
+    assert np.allclose(sorted(r.score for r in found), sorted(score), rtol=1e-5)
+    assert score[-2] > score[-1] + 0.1  # the order of words counts
+
+
 def test_tokenizer_round_trip(spark, docs, empty):
     library = Tokenizer.from_file(FILE)
     automaton = bpe.TokenAutomaton(Path(FILE).read_text(encoding="utf-8"))
