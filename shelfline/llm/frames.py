@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from shelfline.session import run_dir, ship_package
@@ -56,3 +58,49 @@ def utf8_values(column: pa.Array) -> list[bytes]:
 def text_values(column: pa.Array) -> list[str]:
     """A text column as strings, nulls as empty."""
     return [v or "" for v in column.to_pylist()]
+
+
+def joined_values(rows: DataFrame, key: str, order: str, value: str, separator: str = "", *, digest: bool = False,
+                  ranges: int | None = None) -> DataFrame:
+    """(key, n, first, joined) for each ``key``: its values in the order of ``order``, joined as bytes.
+
+    With ``digest`` the last column is their SHA-256 instead, taken as the rows stream by, so
+    the rows of one key may exceed any task's memory. ``first`` is the first value. Null values
+    are empty. With ``ranges`` the keys are dealt to so many sorted ranges, else by hash.
+    """
+    dealt = rows.select(key, order, value)
+    dealt = dealt.repartition(key) if ranges is None else dealt.repartitionByRange(ranges, key)
+    kind = dealt.schema[key].dataType.simpleString()
+    between = separator.encode()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        current, n, first, parts, total = None, 0, b"", [], None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            out = {key: [], "n": [], "first": [], "joined": []}
+            values = utf8_values(batch.column(2))
+            runs = pc.run_end_encode(batch.column(0))
+            begin = 0
+            for name, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
+                some = values[begin:end]
+                begin = end
+                if n and name == current:
+                    some[0] = between + some[0]
+                else:
+                    if n:
+                        out[key].append(current), out["n"].append(n), out["first"].append(first)
+                        out["joined"].append(total.digest() if digest else b"".join(parts))
+                    current, n, first, parts, total = name, 0, some[0], [], hashlib.sha256()
+                n += len(some)
+                if digest:
+                    total.update(between.join(some))
+                else:
+                    parts.append(between.join(some))
+            if out[key]:
+                yield out
+        if n:
+            yield {key: [current], "n": [n], "first": [first], "joined": [total.digest() if digest else b"".join(parts)]}
+
+    return map_stream(dealt.sortWithinPartitions(key, order), run,
+                      f"`{key}` {kind}, n bigint, first binary, joined binary")

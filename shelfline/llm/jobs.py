@@ -17,6 +17,7 @@ from shelfline.llm.chats import render_conversations
 from shelfline.llm.ctw import text_scores
 from shelfline.llm.decontaminate import benchmark_hits
 from shelfline.llm.lines import remove_boilerplate
+from shelfline.llm.neighbours import build_index, nearest_neighbours
 from shelfline.llm.pii import KINDS, personal_spans
 from shelfline.llm.quality import quality_verdicts
 from shelfline.llm.simhash import near_duplicate_groups
@@ -119,3 +120,10 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = score_toxicity(docs.select("doc_id", "text"), toxicity_model(docs, read_table(spark, folder, "labels")))
     return scored.select("doc_id", in_fold("doc_id", 4, 2).alias("held_out"), "score",
                          (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector id."""
+    vectors = read_table(spark, folder, "embeddings")
+    found = nearest_neighbours(build_index(vectors), vectors.where(F.col("vec_id") % 20 == 0))
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
