@@ -102,7 +102,7 @@ def publish_dataset(spark: SparkSession, source_path: str, uri: str | None, data
                     required: bool = True) -> WrittenDataset | None:
     """Publish a complete dataset to ``<uri>/<dataset>`` and count what is readable there."""
     df = read_dataset(spark, source_path)
-    if not publish(df, uri, dataset, required):
+    if not publish(df, uri, dataset, required, source=source_path):
         return None
     target = f"{uri.rstrip('/')}/{dataset}"
     return WrittenDataset(dataset, target, read_dataset(spark, target).count())

@@ -8,6 +8,8 @@ dataset without it, so an interrupted write is never read as complete.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -129,26 +131,35 @@ def rows_of_latest(df: DataFrame, col: str = "snapshot") -> tuple[str | None, Da
     return latest, df.where(F.col(col) == F.lit(latest))
 
 
-def _overlaps(a: str, b: str) -> bool:
-    a, b = _strip_scheme(a).rstrip("/") + "/", _strip_scheme(b).rstrip("/") + "/"
-    return a.startswith(b) or b.startswith(a)
+def _place(spark: SparkSession, path: str) -> str:
+    """One spelling for one place: with scheme, without ``..``, and with links followed on a local file system."""
+    fs, jpath = _jvm_fs(spark, path)
+    full = fs.makeQualified(jpath).toUri()
+    name = full.getPath()
+    if full.getScheme() == "file":
+        name = os.path.realpath(name)
+    return f"{full.getScheme()}://{full.getAuthority() or ''}{name}".rstrip("/") + "/"
 
 
-def _dataset_folder(file: str) -> str:
-    """The folder of the dataset that ``file`` belongs to, above any partition folders."""
-    folder = file.rsplit("/", 1)[0]
-    while "=" in folder.rsplit("/", 1)[-1]:
-        folder = folder.rsplit("/", 1)[0]
-    return folder
+def _source_folders(df: DataFrame) -> set[str]:
+    """The folders of the files that ``df`` reads, above any partition folders."""
+    uri = df.sparkSession.sparkContext._jvm.java.net.URI
+    path = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path
+    folders = set()
+    for folder in {file.rsplit("/", 1)[0] for file in df.inputFiles()}:  # these are URIs: a blank reads %20
+        while "=" in folder.rsplit("/", 1)[-1]:
+            folder = folder.rsplit("/", 1)[0]
+        folders.add(path(uri(folder)).toString())
+    return folders
 
 
-def publish(df: DataFrame, uri: str | None, dataset: str, required: bool = True) -> bool:
+def publish(df: DataFrame, uri: str | None, dataset: str, required: bool = True, source: str | None = None) -> bool:
     """Write ``df`` whole to ``<uri>/<dataset>``, replacing any earlier copy.
 
     Returns False (writing nothing) when no destination is given and
     publishing is optional; raises ValueError when it is required, or when
-    the destination lies in, on or above a dataset that ``df`` reads. Any file system Spark
-    can reach works (``file://``, ``hdfs://``, ``s3a://``, ``abfss://`` with
+    the destination lies in, on or above a dataset that ``df`` reads. ``source`` names the folder of
+    that dataset and saves listing its files. Any file system Spark can reach works (``file://``, ``hdfs://``, ``s3a://``, ``abfss://`` with
     its connector on the class path).
     """
     if not uri:
@@ -156,8 +167,10 @@ def publish(df: DataFrame, uri: str | None, dataset: str, required: bool = True)
             raise ValueError("a publish destination is required")
         return False
     target = f"{uri.rstrip('/')}/{dataset}"
-    for src in {_dataset_folder(file) for file in df.inputFiles()}:
-        if _overlaps(src, target):
-            raise ValueError(f"destination {target} overlaps source {src}")
+    spark = df.sparkSession
+    place = _place(spark, target)
+    for read in {source} if source else _source_folders(df):
+        if place.startswith(_place(spark, read)) or _place(spark, read).startswith(place):
+            raise ValueError(f"destination {target} overlaps source {read}")
     write_dataset(df, target)
     return True

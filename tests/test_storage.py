@@ -58,6 +58,23 @@ def test_publish_refuses_overlapping_destination(spark, scratch):
         publish(spark.read.parquet(src), f"{scratch}/zone", "processed_x")
 
 
+@pytest.mark.parametrize("zone", ["plain", "with blank", "50%20off", "a+b é"])
+def test_publishing_never_touches_its_source(spark, scratch, zone):
+    source = write_dataset(spark.range(3), f"{scratch}/{zone}/inner/processed_x")
+    partitioned = write_dataset(spark.range(3).selectExpr("id", "id % 2 AS half"), f"{scratch}/{zone}/parts", ["half"])
+    os.symlink(f"{scratch}/{zone}", f"{scratch}/link")
+    for place in (f"{scratch}/{zone}", f"file://{scratch}/link", f"{scratch}/else/../{zone}", f"file:{scratch}/{zone}/"):
+        for name in ("inner", "inner/processed_x", "inner/processed_x/deeper", "."):
+            with pytest.raises(ValueError):
+                publish(read_dataset(spark, source), place, name)
+            with pytest.raises(ValueError):
+                publish_dataset(spark, source, place, name)
+        with pytest.raises(ValueError):
+            publish(read_dataset(spark, partitioned), place, "parts")
+    assert read_dataset(spark, source).count() == 3 and read_dataset(spark, partitioned).count() == 3
+    assert publish(read_dataset(spark, source), f"{scratch}/{zone}", "inner/processed_x2")  # a like name is another place
+
+
 def test_incomplete_dataset_is_not_read(spark, scratch):
     path = write_dataset(spark.range(3), f"{scratch}/d")
     os.remove(os.path.join(path, "_SUCCESS"))
