@@ -33,6 +33,27 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/{SUCCESS_MARKER}")
 
 
+def finish_dataset(spark: SparkSession, path: str) -> None:
+    """Put the completion marker into a folder whose files are all written."""
+    fs, p = _jvm_fs(spark, f"{path.rstrip('/')}/{SUCCESS_MARKER}")
+    fs.create(p, True).close()
+
+
+def move_dataset(spark: SparkSession, path: str, target: str) -> None:
+    """Move a folder to a place where nothing is, in one step on file systems that can."""
+    fs, p = _jvm_fs(spark, path)
+    goal = _jvm_fs(spark, target)[1]
+    fs.mkdirs(goal.getParent())
+    if fs.exists(goal) or not fs.rename(p, goal):
+        raise FileExistsError(f"could not move {path} to {target}")
+
+
+def list_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
+    """(path, length) of a file, or of the files directly in a folder; names only, no contents."""
+    fs, p = _jvm_fs(spark, path)
+    return [(f.getPath().toString(), f.getLen()) for f in fs.listStatus(p) if f.isFile()]
+
+
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Scan a Parquet file or dataset with its stored schema."""
     return spark.read.parquet(path)
