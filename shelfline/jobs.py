@@ -20,6 +20,7 @@ from shelfline.functions import (
     number_from_text,
 )
 from shelfline.operators import brands as BR
+from shelfline.operators import changes as CH
 from shelfline.operators import classify as CL
 from shelfline.operators import history as H
 from shelfline.operators import quality
@@ -33,8 +34,10 @@ from shelfline.operators.cleaning import (
     unify_feeds,
 )
 from shelfline.operators.limits import stable_sample
+from shelfline.operators.recommend import most_similar
 from shelfline.plans import current as CU
 from shelfline.plans import refresh as RF
+from shelfline.plans import star_history as SH
 from shelfline.plans import transform as T
 from shelfline.sources import exports as X
 from shelfline.session import run_dir
@@ -242,6 +245,35 @@ def new_and_discontinued_products(spark: SparkSession, folder: str) -> DataFrame
     return H.catalog_churn(tables.catalog_raw(spark, folder))
 
 
+def catalog_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Inserted, updated and deleted products of every export day, with the product's new values."""
+    return CH.change_feed(_reps(spark, folder))
+
+
+def repair_quarantined_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows without brand, category, price or rating, filled from the same product's earlier exports."""
+    return CH.repair_missing(tables.catalog_raw(spark, folder))
+
+
+def load_star_schema_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every day that passes the quality gate into a lasting star schema; return its fact table.
+
+    All days but the newest are loaded together, and the newest is then added without touching them.
+    """
+    zone = f"{run_dir(spark, 'star-history')}/modeled"
+    passing, verdicts = quality.passing_groups(clean_catalog(spark, folder), C.SNAPSHOT_COL)
+    newest = max((v[C.SNAPSHOT_COL] for v in verdicts if not v["violations"]), default=None)
+    for days in (F.col(C.SNAPSHOT_COL) < F.lit(newest), F.col(C.SNAPSHOT_COL) == F.lit(newest)):
+        SH.load_days(passing.where(days), zone)
+    return SH.read_fact(spark, zone)
+
+
+def backfill_processed_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the processed table of every day that passes the quality gate; report every day."""
+    zone = f"{run_dir(spark, 'backfill')}/processed_history"
+    return T.backfill(tables.catalog_raw(spark, folder), zone)
+
+
 # ---------------------------------------------------------------- reports
 
 
@@ -456,6 +488,13 @@ def near_duplicate_products(spark: SparkSession, folder: str) -> DataFrame:
     return SIM.near_duplicate_groups(latest_product_state(spark, folder))
 
 
+def similar_products(spark: SparkSession, folder: str) -> DataFrame:
+    """For every current product the five of its category with the most similar ingredients."""
+    items = F.array_sort(F.array_distinct(R.ingredient_list(F.col("ingredients"))))
+    products = latest_product_state(spark, folder).select("id", "category", items.alias("items"))
+    return most_similar(products.where(F.col("items") != F.array(F.lit("unknown"))))
+
+
 def category_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Suggested categories for held-out labeled products and for products exported without one.
 

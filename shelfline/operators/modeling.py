@@ -42,23 +42,27 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -
     return picked.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in order_by])
 
 
-def dense_key(values: DataFrame, col: str, key: str) -> DataFrame:
-    """Number the distinct values of ``col`` 0..n-1 in code-point order, null last.
+def number_rows(values: DataFrame, order: Sequence[Column], key: str) -> DataFrame:
+    """Number the rows of ``values`` 0..n-1 by ``order``, which must tell them apart.
 
-    Values are range-partitioned and checkpointed, numbered inside each
+    Rows are range-partitioned and checkpointed, numbered inside each
     partition, and offset by the row counts of the preceding partitions.
     """
-    order = F.asc_nulls_last(col)
     shared_dir(values.sparkSession)
-    ranged = (values.select(col).distinct().repartitionByRange(order)
+    ranged = (values.repartitionByRange(*order)
               .withColumn("_part", F.spark_partition_id())
               .checkpoint(eager=True))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))  # one row per partition
                .select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")))
-    inside = F.row_number().over(Window.partitionBy("_part").orderBy(order)) - 1
+    inside = F.row_number().over(Window.partitionBy("_part").orderBy(*order)) - 1
     return (ranged.withColumn("_local", inside).join(offsets, "_part")
-            .select(col, (F.col("_offset") + F.col("_local")).cast("bigint").alias(key)))
+            .select(*values.columns, (F.col("_offset") + F.col("_local")).cast("bigint").alias(key)))
+
+
+def dense_key(values: DataFrame, col: str, key: str) -> DataFrame:
+    """Number the distinct values of ``col`` 0..n-1 in code-point order, null last."""
+    return number_rows(values.select(col).distinct(), [F.asc_nulls_last(col)], key)
 
 
 def surrogate_key(df: DataFrame, order_by: str, name: str) -> DataFrame:

@@ -156,6 +156,24 @@ def gate_verdicts(report_by_group: DataFrame, by: Sequence[str]) -> DataFrame:
                  F.array_sort(failed).alias("failed_rules")))
 
 
+def passing_groups(df: DataFrame, by: str, rules: Sequence[Rule] = CATALOG_RULES) -> tuple[DataFrame, list[dict]]:
+    """The rows of the groups that pass every rule, and the verdicts of all groups.
+
+    ``by`` must have few values, such as export days: one verdict each reaches the driver. The full
+    report of each failing group is logged. The rows are filtered by literal values, which reach the scan.
+    """
+    report = rule_report(df, rules, [by]).collect()
+    verdicts: dict = {}
+    for row in report:
+        verdict = verdicts.setdefault(row[by], {by: row[by], "rows": row["element_count"], "violations": 0})
+        verdict["violations"] += row["unexpected_count"]
+    for row in report:
+        if verdicts[row[by]]["violations"]:
+            _log_report([row.asDict()])
+    passed = [v[by] for v in verdicts.values() if not v["violations"]]
+    return df.where(F.col(by).isin(passed)), list(verdicts.values())
+
+
 def profile_columns(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per column (and group): position, type name, row count and null count.
 

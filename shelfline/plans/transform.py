@@ -12,11 +12,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfline import catalog as C
 from shelfline.operators.cleaning import clean_catalog
 from shelfline.operators.modeling import build_dimension, dim_product, fact_reviews, lookup_keys
-from shelfline.operators.quality import CATALOG_RULES, quality_gate
+from shelfline.operators.quality import CATALOG_RULES, passing_groups, quality_gate
 from shelfline.sources.storage import (
     publish,
     read_dataset,
@@ -62,6 +63,29 @@ def transform_latest_snapshot(raw: DataFrame, processed_zone: str,
     return transform_snapshot(rows, latest, processed_zone, cleaner)
 
 
+def backfill(raw: DataFrame, zone: str, rules=CATALOG_RULES) -> DataFrame:
+    """Clean and gate every snapshot of a landed table, and write those that pass; one row per snapshot.
+
+    ``zone`` is one table with a partition ``dataset=processed_<snapshot>`` per written snapshot. All snapshots
+    are gated by one aggregate and written by one job that replaces only the partitions
+    it writes, so a failing snapshot keeps its earlier rows. Its full rule report is logged.
+    """
+    passing, verdicts = passing_groups(clean_catalog(raw), C.SNAPSHOT_COL, rules)
+    name = F.concat(F.lit(C.PROCESSED_PREFIX), C.SNAPSHOT_COL)
+    write_dataset(passing.withColumn("dataset", name), zone, ["dataset"], dynamic=True)
+    found = raw.sparkSession.createDataFrame(
+        [(v[C.SNAPSHOT_COL], v["rows"], v["violations"]) for v in verdicts], "snapshot string, row_count bigint, violation_count bigint")
+    rejected = F.col("violation_count") > 0
+    return raw.select(C.SNAPSHOT_COL).distinct().join(found, C.SNAPSHOT_COL, "left").select(
+        C.SNAPSHOT_COL, F.when(rejected, "rejected").otherwise("written").alias("status"),
+        F.coalesce("row_count", F.lit(0)).alias("row_count"), F.coalesce("violation_count", F.lit(0)).alias("violation_count"))
+
+
+def read_backfilled(spark: SparkSession, zone: str, snapshot: str) -> DataFrame:
+    """The processed rows that ``backfill`` wrote for one snapshot."""
+    return read_dataset(spark, zone).where(F.col("dataset") == f"{C.PROCESSED_PREFIX}{snapshot}").drop("dataset")
+
+
 def build_star_schema(processed: DataFrame, model_zone: str) -> list[WrittenDataset]:
     """Write dim_brand, dim_category, dim_product and fact_reviews together.
 

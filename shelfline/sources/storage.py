@@ -54,6 +54,12 @@ def list_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
     return [(f.getPath().toString(), f.getLen()) for f in fs.listStatus(p) if f.isFile()]
 
 
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders directly in a folder, sorted by name; none where it does not exist."""
+    fs, p = _jvm_fs(spark, path)
+    return sorted(f.getPath().toString() for f in fs.listStatus(p) if f.isDirectory()) if fs.exists(p) else []
+
+
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Scan a Parquet file or dataset with its stored schema."""
     return spark.read.parquet(path)
@@ -75,6 +81,8 @@ def write_dataset(df: DataFrame, path: str, partition_by: list[str] | None = Non
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
+    if dynamic:  # Spark marks only tables that it writes whole
+        finish_dataset(df.sparkSession, path)
     return path
 
 
