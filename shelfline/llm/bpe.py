@@ -19,7 +19,6 @@ from __future__ import annotations
 
 import json
 from array import array
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +26,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.frames import map_batches, text_values
+from shelfline.llm.frames import kept, map_batches, text_values
 from shelfline.llm.words import WordSplitter, WordTable
 
 MAX_ARCS = 300_000  # compiled arcs that a task keeps
@@ -144,18 +143,19 @@ class TokenAutomaton:
         return ArcLabels(self.labels).texts(np.array(ids, np.int32), np.array([0, len(ids)]))[0]
 
 
-@lru_cache(maxsize=1)
 def _labels(spec: str) -> ArcLabels:
     """One tokenizer's arc labels per Python worker: all that decoding needs."""
-    return ArcLabels(arc_labels(json.loads(spec)))
+    return kept(("arc labels", spec), lambda: ArcLabels(arc_labels(json.loads(spec))))
 
 
-@lru_cache(maxsize=1)
-def _word_table(spec: str) -> WordTable:
-    """One automaton and the words it has encoded per Python worker, kept between tasks."""
-    automaton = TokenAutomaton(spec)
-    return WordTable(automaton.splitter, lambda words: [array("i", automaton.encode_word(w)).tobytes() for w in words],
-                     MAX_WORDS)
+def _coder(spec: str) -> tuple[WordTable, ArcLabels]:
+    """One automaton, the words it has encoded, and its arc labels per Python worker, kept between tasks."""
+    def make() -> tuple[WordTable, ArcLabels]:
+        automaton = TokenAutomaton(spec)
+        encode = lambda words: [array("i", automaton.encode_word(w)).tobytes() for w in words]
+        return WordTable(automaton.splitter, encode, MAX_WORDS), ArcLabels(automaton.labels)
+
+    return kept(("automaton", spec), make)
 
 
 def tokenizer_spec(docs: DataFrame, tokenizer_file: str) -> Broadcast:
@@ -164,8 +164,15 @@ def tokenizer_spec(docs: DataFrame, tokenizer_file: str) -> Broadcast:
         return docs.sparkSession.sparkContext.broadcast(file.read())
 
 
-def encode_texts(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(``key``, ids array<int>) for every row of ``docs``.
+def _encoded(table: WordTable, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The token ids of all texts, and where each text's ids begin and end."""
+    found = list(map(table.look_up, texts))
+    return np.frombuffer(b"".join(found), np.int32), np.cumsum([0, *map(len, found)]) // 4
+
+
+def encode_texts(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text", *,
+                 decoded: bool = False) -> DataFrame:
+    """(``key``, ids array<int>) for every row of ``docs``; with ``decoded`` also the ``text`` that the ids spell.
 
     Null and empty texts have no id. Repeated rows and null keys keep their rows;
     other columns are not read.
@@ -173,14 +180,15 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text
     spec = tokenizer_spec(docs, tokenizer_file)
 
     def each(batch: pa.RecordBatch) -> dict:
-        found = list(map(_word_table(spec.value).look_up, text_values(batch.column(1))))
-        ends = np.cumsum([0, *map(len, found)]) // 4
-        values = pa.array(np.frombuffer(b"".join(found), np.int32))
-        return {"key": batch.column(0), "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)}
+        table, labels = _coder(spec.value)
+        ids, ends = _encoded(table, text_values(batch.column(1)))
+        out = {"key": batch.column(0), "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))}
+        return out | {"text": labels.texts(ids, ends)} if decoded else out
 
     kind = docs.select(key).schema[0].dataType.simpleString()
-    return map_batches(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), each,
-                       f"key {kind}, ids array<int>").withColumnRenamed("key", key)
+    found = map_batches(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), each,
+                        f"key {kind}, ids array<int>" + ", text string" * decoded)
+    return found.withColumnsRenamed({"key": key, "text": text})
 
 
 def decode_ids(rows: DataFrame, tokenizer_file: str, ids: str = "ids", text: str = "text") -> DataFrame:

@@ -22,6 +22,28 @@ def staged(frame: DataFrame, job: str, compression: str = "snappy") -> DataFrame
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+_kept: dict = {}
+
+
+def kept(name: object, make: Callable[[], object]) -> object:
+    """What ``make`` gives, kept by a Python worker for its later tasks.
+
+    A worker serves one operator after another, so it keeps only what was asked for last.
+    """
+    if name not in _kept:
+        _kept.clear()
+        _kept[name] = make()
+    return _kept[name]
+
+
+def free_name(frame: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``frame`` has it."""
+    taken = {c.lower() for c in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def map_batches(frame: DataFrame, each: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
     """Apply ``each`` to every Arrow batch; it returns the output columns by name."""
     return map_stream(frame, lambda batches: map(each, batches), schema)

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm.bpe import decode_ids, encode_texts
+from shelfline.llm.bpe import encode_texts
 from shelfline.llm.chats import render_conversations
 from shelfline.llm.ctw import text_scores
 from shelfline.llm.decontaminate import benchmark_hits
@@ -64,8 +64,7 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of the ids and the decoded text of each document."""
-    coded = encode_texts(read_table(spark, folder, "documents"), tokenizer_file())
-    return decode_ids(coded, tokenizer_file()).select(
+    return encode_texts(read_table(spark, folder, "documents"), tokenizer_file(), decoded=True).select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"))

@@ -50,18 +50,21 @@ def remove_boilerplate(docs: DataFrame, key: str = "doc_id", text: str = "text",
     whose key is null keeps its lines. Rows that repeat a key are one document. A
     document made of boilerplate only is left with an empty text.
     """
-    sources = docs.select(F.col(key).alias("key"), F.col(site).cast("string").alias("site"),
-                          F.explode(F.array_distinct(F.split(F.col(text), "\n"))).alias("value"))
-    lines = staged(sources.where(~_blank(F.col("value"))).select("key", "site", line_key(F.col("value")).alias("line")),
-                   "line-sites")
+    key_and_text = [F.col(key).alias("key"), F.xxhash64(text).alias("version")]  # a key may have several texts
+    places = docs.select(*key_and_text, F.col(site).cast("string").alias("site"),
+                         F.posexplode(F.split(F.col(text), "\n")).alias("place", "value"))
+    lines = staged(places.where(~_blank(F.col("value")))
+                   .select("key", "version", "site", "place", line_key(F.col("value")).alias("line")), "line-sites")
     found = boilerplate_lines(lines, sites)
-    cut = (lines.join(found, "line").where(F.col("key") != F.col("keeper"))
-           .groupBy("key").agg(F.collect_set("line").alias("cut")))
-    name = "cut"
-    while name in docs.columns:
-        name += "_"
-    marks = cut.select(F.col("key").alias(f"{name}_key"), F.col("cut").alias(name))
-    kept = F.array_join(F.filter(F.split(F.col(text), "\n"), lambda x: ~F.array_contains(F.col(name), line_key(x))), "\n")
-    joined = docs.join(marks, docs[key] == marks[f"{name}_key"], "left")
-    return joined.select(*[F.when(F.col(name).isNull(), F.col(c)).otherwise(kept).alias(c) if c == text else docs[c]
-                           for c in docs.columns])
+    names = {"key", "version", "cut"}
+    prefix = "_"
+    while any(f"{prefix}{n}" in docs.columns for n in names):
+        prefix += "_"
+    cut = (lines.join(found, "line").where(F.col("key") != F.col("keeper")).groupBy("key", "version")
+           .agg(F.collect_list("place").alias("cut")).withColumnsRenamed({n: f"{prefix}{n}" for n in names}))
+    # Splitting once and picking the other places by number takes time in proportion to the text.
+    kept = F.transform(F.array(F.split(F.col(text), "\n")), lambda parts: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col(f"{prefix}cut")), lambda i: parts[i]), "\n"))[0]
+    same = (docs[key] == cut[f"{prefix}key"]) & (F.xxhash64(docs[text]) == cut[f"{prefix}version"])
+    return docs.join(cut, same, "left").select(
+        *[F.when(F.col(f"{prefix}cut").isNull(), F.col(c)).otherwise(kept).alias(c) if c == text else docs[c] for c in docs.columns])

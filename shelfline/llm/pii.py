@@ -43,8 +43,10 @@ SPELLED = (
 DIGIT_OF = {word: str(d) for line in SPELLED for d, word in enumerate(line.split())} | {"oh": "0"}
 
 _WORD = "(?:" + "|".join(sorted(DIGIT_OF, key=len, reverse=True)) + ")"
-_AT = r"\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*"
-_DOT = r"\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*"
+_DIGITS = rf"\b{_WORD}\b(?:[\s-]+{_WORD}\b)"
+_BEFORE = r"(?:(?<!\s)\s++)?+"  # a whole run of blanks or nothing, so that long runs are read once
+_AT = _BEFORE + r"[\[({<]\s*(?:at|@)\s*[\])}>]\s*"
+_DOT = _BEFORE + r"[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*"
 #: Words that stand before "at" and a site's name in running text ("visit us at example.com"), not mailbox names.
 PROSE = (
     "us me you him her them it more look see read find found visit available online live out now here there today free "
@@ -59,13 +61,14 @@ REWRITE = re.compile(
     rf"(?P<at>{_AT}|(?<=\w)\s+at\s+(?=[\w-]+(?:\s+dot\s+|{_DOT})\w)|{_PLAIN_AT})"
     rf"|(?P<dot>{_DOT}|(?<=\w)\s+dot\s+(?=\w))"
     rf"|(?P<plus>\bplus\s+(?={_WORD}\b))"
-    rf"|(?P<digits>\b{_WORD}(?:[\s-]+{_WORD}\b){{2,}})"
+    rf"|(?P<digits>{_DIGITS}{{2,}}|(?<=[0-9][\s-]){_DIGITS}*|{_DIGITS}*(?=[\s-]+[0-9]))"
     rf"|(?P<drop>[{INVISIBLE}])"
     rf"|(?P<look>[{re.escape(''.join(LOOKALIKES))}])", re.IGNORECASE)
 UNUSUAL = re.compile(f"[{INVISIBLE}{re.escape(''.join(LOOKALIKES))}]")
 BRACKETED = re.compile(r"[\[({<]\s*(?:at|dot|@|\.)\s*[\])}>]", re.IGNORECASE)
 AT_DOMAIN = re.compile(r"\bat\s+[a-z0-9-]+\.[a-z0-9-]", re.IGNORECASE)
 SPELLED_WORD = re.compile(_WORD, re.IGNORECASE)
+BESIDE_DIGIT = re.compile(rf"\b{_WORD}[\s-]+[0-9]|[0-9][\s-]{_WORD}\b", re.IGNORECASE)
 ANY_WORD = re.compile(r"\w+")
 
 def luhn(digits: str) -> bool:
@@ -109,8 +112,9 @@ def disguised(text: str) -> bool:
     if not text.isascii() and UNUSUAL.search(text):
         return True
     words = ANY_WORD.findall(text.lower())
-    return (b"\1\1\1" in bytes(map(DIGIT_OF.__contains__, words)) or "dot" in words
-            or bool(BRACKETED.search(text) or AT_DOMAIN.search(text)))
+    spelled = bytes(map(DIGIT_OF.__contains__, words))
+    return (b"\1\1\1" in spelled or "dot" in words
+            or bool(1 in spelled and BESIDE_DIGIT.search(text) or BRACKETED.search(text) or AT_DOMAIN.search(text)))
 
 
 def normalise(text: str) -> tuple[str, list[int], list[int]]:

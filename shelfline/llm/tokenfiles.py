@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import os
 from array import array
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfline.llm.bpe import tokenizer_spec
-from shelfline.llm.frames import map_batches, map_stream, staged, text_values
+from shelfline.llm.frames import kept, map_batches, map_stream, staged, text_values
 from shelfline.llm.words import WordSplitter, WordTable
 
 #: Data bytes of the four values behind each control byte.
@@ -70,9 +69,12 @@ def unpack(control: np.ndarray, data: np.ndarray, counts: np.ndarray) -> np.ndar
     return values
 
 
-@lru_cache(maxsize=1)
 def _word_table(spec: str) -> WordTable:
     """One tokenizer and the words it has encoded per Python worker, kept between tasks."""
+    return kept(("tokenizer", spec), lambda: _new_word_table(spec))
+
+
+def _new_word_table(spec: str) -> WordTable:
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core

@@ -249,10 +249,10 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
 
     The sample is drawn by a hash of the key and weighted back to the labels' shares.
     Labelled texts of over ``longest`` characters and rows without a text or a label
-    (0 or 1) are not learnt from. Without any labelled text the scores are constant.
+    (0 or 1) are not learnt from. A key with both labels counts as toxic. Without any labelled text the scores are constant.
     """
     known = labels.where(F.col(label).isin(0, 1)).select(F.col(key).alias("key"), F.col(label).cast("int").alias("toxic"))
-    known = known.dropDuplicates(["key"])
+    known = known.groupBy("key").agg(F.max("toxic").alias("toxic"))
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where(F.length("text") <= longest)
     total = {r.toxic: r.n for r in known.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     drawn = [known.where(F.col("toxic") == side).orderBy(F.xxhash64("key"), "key").limit(most * (3 - 2 * side))
