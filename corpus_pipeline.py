@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm.bpe import decode_ids, encode_texts
+from shelfline.llm.bpe import encode_texts
 from shelfline.llm.decontaminate import benchmark_hits
-from shelfline.llm.frames import staged
+from shelfline.llm.frames import free_name, staged
 from shelfline.llm.jobs import TOXIC_FROM, tokenizer_file, toxicity_model
 from shelfline.llm.lines import remove_boilerplate
 from shelfline.llm.simhash import near_duplicate_groups
@@ -21,40 +21,42 @@ from shelfline.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose toxicity score stays under the limit."""
-    scored = score_toxicity(docs, toxicity_model(docs, read_table(spark, folder, "labels")), score="toxicity_score")
-    return scored.where(F.col("toxicity_score") < TOXIC_FROM).select(*docs.columns)
+    """Documents whose toxicity score stays under the limit; null and empty texts have a score too."""
+    score = free_name(docs, "toxicity_score")
+    scored = score_toxicity(docs, toxicity_model(docs, read_table(spark, folder, "labels")), score=score)
+    return scored.where(F.col(score) < TOXIC_FROM).select(*docs.columns)
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the lines that ten or more sources share."""
+    """Documents without the lines that ten or more sources share; null and empty texts stay as they are."""
     return remove_boilerplate(docs, sites=10)
 
 
-def numbered(docs: DataFrame, job: str) -> DataFrame:
-    """The documents with a number of their own in ``row_id``, whatever their ids; written once, so that it stays."""
-    return staged(docs.withColumn("row_id", F.monotonically_increasing_id()), job)
+def numbered(docs: DataFrame, job: str) -> tuple[DataFrame, str]:
+    """The documents with a number of their own, whatever their ids, and its column; written once, so that it stays."""
+    row = free_name(docs, "row_id")
+    return staged(docs.withColumn(row, F.monotonically_increasing_id()), job), row
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One row of each near-duplicate group: the smallest id's first row, or a row without an id if none has one."""
-    rows = numbered(docs, "near-duplicate-rows")
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id")
+    rows, row = numbered(docs, "near-duplicate-rows")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(row).alias("row"))
     groups = near_duplicate_groups(rows.select(place.alias("place"), "text"), "place", shingle=3, radius=2)
-    extra = groups.where(F.col("place.row_id") != F.col("component_id.row_id")).select("place.row_id")
-    return rows.join(extra, "row_id", "left_anti").select(*docs.columns)
+    extra = groups.where(F.col("place.row") != F.col("component_id.row")).select(F.col("place.row").alias(row))
+    return rows.join(extra, row, "left_anti").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Rows that hold no ten-word passage of a benchmark item."""
-    rows = numbered(docs, "benchmark-rows")
-    hits = benchmark_hits(rows, read_table(spark, folder, "benchmark"), "row_id")
-    return rows.join(hits.where("n_hit > 0").select("row_id"), "row_id", "left_anti").select(*docs.columns)
+    rows, row = numbered(docs, "benchmark-rows")
+    hits = benchmark_hits(rows, read_table(spark, folder, "benchmark"), row)
+    return rows.join(hits.where("n_hit > 0").select(row), row, "left_anti").select(*docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """(doc_id, ids, decoded_sha256): every remaining document's token ids and the digest of the text they decode to."""
-    decoded = decode_ids(encode_texts(docs, tokenizer_file()), tokenizer_file())
+    decoded = encode_texts(docs, tokenizer_file(), decoded=True)
     return decoded.select("doc_id", "ids", F.sha2("text", 256).alias("decoded_sha256"))
 
 
