@@ -279,6 +279,42 @@ def score_grams(counted: DataFrame, depth: int, head_grams: int) -> tuple[DataFr
     return map_batches(counted, each, "bucket int, grams binary, counts binary, data binary"), least
 
 
+class GramTable:
+    """Scores by gram, in open addressing: look-ups need no sorting."""
+
+    FREE = np.uint64((1 << 64) - 1)  # no gram
+
+    def __init__(self, grams: np.ndarray, scores: np.ndarray) -> None:
+        self.bits = max(4, int(2 * len(grams)).bit_length())
+        self.grams = np.full(1 << self.bits, self.FREE)
+        self.scores = np.zeros(1 << self.bits)
+        slots, left = self._slots(grams), np.arange(len(grams))
+        while len(left):
+            at = slots[left]
+            free = self.grams[at] == self.FREE
+            self.grams[at[free]] = grams[left[free]]  # of several with one slot the last stays
+            placed = self.grams[at] == grams[left]
+            self.scores[at[placed]] = scores[left[placed]]
+            left = left[~placed]
+            slots[left] = slots[left] + 1 & (1 << self.bits) - 1
+
+    def _slots(self, grams: np.ndarray) -> np.ndarray:
+        return (grams * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - self.bits)).astype(np.int64)
+
+    def find(self, grams: np.ndarray) -> np.ndarray:
+        """The slot of each gram, or -1."""
+        slots = self._slots(grams)
+        held = self.grams[slots]
+        left = np.flatnonzero((held != grams) & (held != self.FREE))
+        slots[held == self.FREE] = -1
+        while len(left):
+            at = slots[left] + 1 & (1 << self.bits) - 1
+            held, wanted = self.grams[at], grams[left]
+            slots[left] = np.where(held == self.FREE, -1, at)
+            left = left[(held != wanted) & (held != self.FREE)]
+        return slots
+
+
 def frequent_grams(scored: DataFrame, least: int) -> tuple[np.ndarray, np.ndarray]:
     """Grams that occur at least ``least`` times, in order, and their scores."""
     def each(batch: pa.RecordBatch) -> dict:
@@ -338,7 +374,7 @@ def text_scores(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
     counted = staged(count_grams(rows.select("text", ~F.col("held_out")), depth), "context-counts")
     contexts, least = score_grams(counted, depth, head_grams)
     contexts = staged(contexts, "context-scores")
-    frequent = spark.sparkContext.broadcast(frequent_grams(contexts, least))
+    frequent = spark.sparkContext.broadcast(GramTable(*frequent_grams(contexts, least)))
     base = F.log10((F.col("n") + 0.5) / F.lit(total + 0.5 * (kinds + 1)))
     scored = words.select("word", (F.col("n") > 0).cast("int").alias("known"), "n", base.alias("base"))
     head = scored.orderBy(F.desc("n"), "word").limit(head_words).select("word", "known", "base").toArrow()
@@ -362,19 +398,14 @@ def text_scores(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
             for c, v in zip(out, (len(tokens), known, base, list(rest.items()))):
                 out[c].append(v)
         out["rest"] = [[{"word": w, "times": n} for w, n in r] for r in out["rest"]]
-        grams, scores = frequent.value
         total_score, rare = np.zeros(len(texts)), [b""] * len(texts)
         for found, text in text_grams(texts, depth):
-            order = np.argsort(found)
-            found, text = found[order], text[order]
-            place = np.searchsorted(grams, found)
-            hit = place < len(grams)
-            hit[hit] = grams[place[hit]] == found[hit]
-            total_score += np.bincount(text[hit], scores[place[hit]], len(texts))
-            left = np.argsort(text[~hit], kind="stable")
-            ends = np.cumsum(np.bincount(text[~hit], minlength=len(texts)))
-            left = found[~hit][left]
-            for t in np.unique(text[~hit]):
+            slots = frequent.value.find(found)
+            hit = slots >= 0
+            total_score += np.bincount(text[hit], frequent.value.scores[slots[hit]], len(texts))
+            left, text = found[~hit], text[~hit]
+            ends = np.cumsum(np.bincount(text, minlength=len(texts)))
+            for t in np.unique(text):
                 rare[t] += left[ends[t - 1] if t else 0:ends[t]].tobytes()
         return out | {"key": batch.column(0), "held_out": batch.column(2), "score": total_score, "rare": rare}
 
