@@ -9,7 +9,9 @@ dataset without it, so an interrupted write is never read as complete.
 from __future__ import annotations
 
 import os
+import time
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,6 +50,27 @@ def move_dataset(spark: SparkSession, path: str, target: str) -> None:
         raise FileExistsError(f"could not move {path} to {target}")
 
 
+def claim(spark: SparkSession, path: str, owner: str) -> str:
+    """Who owns the small file ``path``: the first caller that asked, now or in any earlier run."""
+    fs, p = _jvm_fs(spark, path)
+    fs.mkdirs(p.getParent())
+    try:
+        out = fs.create(p, False)  # fails where the file exists
+        out.write(owner.encode())
+        out.close()
+        return owner
+    except Py4JJavaError:
+        for _ in range(50):  # another run may be writing its name just now
+            if fs.getFileStatus(p).getLen():
+                found = fs.open(p)
+                try:
+                    return bytes(found.readAllBytes()).decode()
+                finally:
+                    found.close()
+            time.sleep(0.1)
+        raise
+
+
 def list_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
     """(path, length) of a file, or of the files directly in a folder; names only, no contents."""
     fs, p = _jvm_fs(spark, path)

@@ -88,3 +88,18 @@ def test_files_of_one_schema_land_together(spark, scratch):
             assert spark.read.parquet(path).count() == rows, name
     table = spark.read.parquet(f"{scratch}/raw zone/raw_f3")
     assert table.columns == ["file", "v"] and sorted(map(tuple, table.collect())) == [(3, 3.5), (8, 8.5)]
+
+
+def test_names_last_over_runs(spark, scratch):
+    """Two files of one name from different folders, landed in different runs and again, both stay readable."""
+    def land(**files):
+        listing = spark.createDataFrame([(p.replace("_", "/") + "/x.csv", bytearray(f"v\n{v}\n".encode())) for p, v in files.items()],
+                                        "path string, content binary")
+        records = X.parse_records(listing)
+        return {path: name for name, _, _, path in X.land_files(records, X.load_report(records), f"{scratch}/raw")}
+
+    first, second = land(d1=1), land(d2=2)
+    assert first["d1/x.csv"] == "raw_x" != second["d2/x.csv"]
+    assert land(d1=3, d2=4, a0=5) | {"a0/x.csv": ""} == first | second | {"a0/x.csv": ""}
+    values = lambda name: [r["v"] for r in spark.read.parquet(f"{scratch}/raw/{name}").collect()]
+    assert (values("raw_x"), values(second["d2/x.csv"])) == ([3], [4])
