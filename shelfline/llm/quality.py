@@ -9,8 +9,8 @@ it by Mahalanobis distance are rejected.
 All of it is built-in column functions and grouped sums. A concentration step
 sorts each group's documents into bins of distance and adds up the bins until
 they hold the wanted share, so no group is ever gathered or sorted in one task.
-The steps run from three fixed starts until no determinant falls any more, and
-the smallest one wins. Statistics are whole numbers (thousandths), which makes
+Steps run from three fixed starts; the smallest determinant wins and goes on until
+it falls no further. Statistics are whole numbers (thousandths), which makes
 the sums exact and the verdicts the same in every run.
 """
 
@@ -170,7 +170,8 @@ def _starts(vectors: DataFrame) -> DataFrame:
     plain = both.groupBy("pool").agg(
         *[F.max(F.when(F.col("i") == i, F.col("middle"))).cast("double").alias(f"m{i}") for i in P],
         *[F.greatest(F.max(F.when(F.col("i") == i, F.col("away"))) * 1.4826, F.lit(LEAST_SPREAD)).alias(f"w{i}")
-          for i in P]).checkpoint()
+          for i in P])
+    plain = staged(plain, "quality-start")
     diagonal = plain.select("pool", F.lit(0).alias("start"), *[f"m{i}" for i in P], *[
         (F.col(f"w{i}") if i == j else F.lit(0.0)).alias(f"l{i}{j}") for i, j in PAIRS], F.lit(0.0).alias("log_det"))
     everything = _factors(vectors.groupBy("pool", F.lit(1).alias("start")).agg(*_sums()))
@@ -186,24 +187,27 @@ def _starts(vectors: DataFrame) -> DataFrame:
     return diagonal.unionByName(everything).unionByName(turned)
 
 
-def robust_estimates(vectors: DataFrame, share: float = 0.75, most_steps: int = 30) -> DataFrame:
+def robust_estimates(vectors: DataFrame, share: float = 0.75, most_steps: int = 20) -> DataFrame:
     """One row per pool: mean (m0..), Cholesky factor (l00..) and log_det of its most concentrated ``share``.
 
-    ``vectors`` holds pool, part (any number from 0 to PARTS - 1) and the statistics. The
-    steps end when no pool's determinant falls by a thousandth, or after ``most_steps``.
+    ``vectors`` holds pool, part (any number from 0 to PARTS - 1) and the statistics. After
+    two steps from every start each pool goes on with its smallest determinant, until
+    none falls by a hundredth any more or ``most_steps`` have been made.
     """
-    best = _concentrated(vectors, _starts(vectors), share).checkpoint()
-    for _ in range(most_steps - 1):
-        after = _concentrated(vectors, best, share)
-        before = best.select("pool", "start", F.struct(*best.columns[2:]).alias("old"))
-        falls = F.col("log_det") < F.col("old.log_det") - 0.001
-        step = after.join(before, ["pool", "start"]).select("pool", "start", falls.alias("falls"), *[
-            F.when(falls, F.col(c)).otherwise(F.col(f"old.{c}")).alias(c) for c in best.columns[2:]]).checkpoint()
+    tried = staged(_concentrated(vectors, _starts(vectors), share), "quality-estimate")
+    tried = _concentrated(vectors, tried, share)
+    columns = tried.columns[1:]
+    best = tried.groupBy("pool").agg(F.min_by(F.struct(*columns), F.struct("log_det", "start")).alias("best"))
+    best = staged(best.select("pool", "best.*"), "quality-estimate")
+    for _ in range(most_steps - 2):
+        before = best.select("pool", F.struct(*columns).alias("old"))
+        falls = F.col("log_det") < F.col("old.log_det") - 0.01
+        step = staged(_concentrated(vectors, best, share).join(before, "pool").select("pool", falls.alias("falls"), *[
+            F.when(falls, F.col(c)).otherwise(F.col(f"old.{c}")).alias(c) for c in columns]), "quality-estimate")
         best = step.drop("falls")
         if step.where("falls").isEmpty():
             break
-    found = F.struct(*[F.col(c) for c in best.columns if c != "pool"])
-    return best.groupBy("pool").agg(F.min_by(found, F.struct("log_det", "start")).alias("best")).select("pool", "best.*")
+    return best
 
 
 def _with_pools(stats: DataFrame, least: int) -> DataFrame:
@@ -240,7 +244,7 @@ def quality_verdicts(docs: DataFrame, key: str = "doc_id", text: str = "text", l
     placed = _with_pools(stats, least_pool)
     pools = F.explode(F.array_distinct(F.array("pool", F.lit(0).cast("bigint"))))  # pool 0 compares with all documents
     vectors = staged(placed.where(~F.col("base_failed")).select(pools.alias("pool"), "part", *FEATURES), "quality-vectors")
-    estimate = robust_estimates(vectors, core_share).checkpoint()
+    estimate = robust_estimates(vectors, core_share)
     # The core is narrower than the whole: scale distances so that their median is as expected.
     half = _binned(vectors, estimate, F.count(F.lit(1)).alias("n")).where(F.col("below") * 2 < F.col("total"))
     scale = half.groupBy("pool").agg(
