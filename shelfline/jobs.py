@@ -23,6 +23,8 @@ from shelfline.operators import brands as BR
 from shelfline.operators import changes as CH
 from shelfline.operators import classify as CL
 from shelfline.operators import history as H
+from shelfline.operators import identity as ID
+from shelfline.operators import prices as PR
 from shelfline.operators import quality
 from shelfline.operators import reports as R
 from shelfline.operators import similarity as SIM
@@ -35,10 +37,13 @@ from shelfline.operators.cleaning import (
 )
 from shelfline.operators.limits import stable_sample
 from shelfline.operators.recommend import most_similar
+from shelfline.operators.search import search_index
 from shelfline.plans import current as CU
 from shelfline.plans import refresh as RF
+from shelfline.plans import register as RG
 from shelfline.plans import star_history as SH
 from shelfline.plans import transform as T
+from shelfline.plans import versions as V
 from shelfline.sources import exports as X
 from shelfline.session import run_dir
 from shelfline.sources.storage import read_dataset, rows_of_latest, write_dataset
@@ -542,3 +547,46 @@ def quarantine_by_reason(spark: SparkSession, folder: str) -> DataFrame:
 def price_outliers_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Current products priced far outside their category's interquartile range."""
     return R.price_outliers(latest_product_state(spark, folder))
+
+
+def category_inflation_index(spark: SparkSession, folder: str) -> DataFrame:
+    """How prices of the same products moved per category and export day, as an index from 100."""
+    return PR.category_inflation(_reps(spark, folder))
+
+
+def unit_price_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """What current products cost per millilitre, gram or ounce, ranked within their category."""
+    return PR.unit_prices(latest_product_state(spark, folder))
+
+
+def catalog_search_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The weighted terms of every current product, written as an index for product search."""
+    path = f"{run_dir(spark, 'search')}/search_index"
+    products = f"{path}_products"  # read twice: for the sizes and for the terms
+    write_dataset(latest_product_state(spark, folder), products)
+    write_dataset(search_index(read_dataset(spark, products)), path)
+    return read_dataset(spark, path)
+
+
+def repair_product_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the raw table with ids put right by product page; return the rows with missing or mistaken ids."""
+    raw = tables.catalog_raw(spark, folder)
+    repaired = ID.with_repaired_ids(raw)
+    right = F.coalesce("repaired_id", "id").alias("id")
+    write_dataset(repaired.select(*[right if c == "id" else F.col(c) for c in raw.columns]),
+                  f"{run_dir(spark, 'repair-ids')}/catalog_raw")
+    return ID.mistaken_ids(repaired).select(C.SNAPSHOT_COL, C.LANDED_AT_COL, "URL", "name", "id", "repaired_id")
+
+
+def publish_catalog_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish every day that passes the quality gate as a version; list what readers can get."""
+    lake = f"{run_dir(spark, 'versions')}/lake"
+    V.publish_versions(quality.passing_groups(clean_catalog(spark, folder), C.SNAPSHOT_COL)[0], lake)
+    return V.published_versions(spark, lake)
+
+
+def land_new_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the export files that are new or changed; return the register of all files ever read."""
+    root = run_dir(spark, "land-new")
+    RG.land_new(tables.export_files(spark, folder), root)
+    return RG.read_register(spark, root).select("path", "dataset", "modification_time", "status", "row_count")

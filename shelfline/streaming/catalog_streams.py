@@ -123,10 +123,12 @@ def snapshot_counts_stream(spark: SparkSession, source: str, schema, counts: str
     """
     rows = with_lateness(read_arrivals(spark, source, schema, files_per_batch), allowed_hours)
     counted = rows.groupBy("snapshot_date").agg(
-        F.count_if(~F.col("too_late")).alias("on_time_count"), F.count_if("too_late").alias("too_late_count"))
+        F.count_if(~F.col("too_late")).alias("on_time_count"), F.count_if("too_late").alias("too_late_count"),
+        F.max(C.LANDED_AT_COL).alias("last_landed"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, counts, batch_id)
+        emit_final(spark, counts, batch_id, allowed_hours)
 
     q1 = (counted.writeStream.outputMode("update").foreachBatch(sink)
           .option("checkpointLocation", f"{checkpoint}/counts")
@@ -138,6 +140,31 @@ def snapshot_counts_stream(spark: SparkSession, source: str, schema, counts: str
     return [q1, q2]
 
 
+FINAL_SCHEMA = "snapshot_date date, on_time_count bigint, too_late_count bigint, batch_id bigint"
+
+
+def emit_final(spark: SparkSession, counts: str, batch_id: int, allowed_hours: int) -> None:
+    """Write the days that became final: a row landed after their last allowed hour has been seen.
+
+    Rows that the stream gets later still count; a day that they change is emitted again.
+    """
+    log = spark.read.parquet(counts).where(F.col("batch_id") <= batch_id)
+    last = log.agg(F.max(F.unix_micros("last_landed"))).first()[0]
+    deadline = F.unix_date("snapshot_date").cast("bigint") * 86_400_000_000 + allowed_hours * 3_600_000_000
+    final = (latest_per_key(log, ["snapshot_date"]).where(deadline < F.lit(last))
+             .select("snapshot_date", "on_time_count", "too_late_count"))
+    if path_exists(spark, f"{counts}_final"):
+        emitted = spark.read.schema(FINAL_SCHEMA).parquet(f"{counts}_final").where(F.col("batch_id") < batch_id)
+        final = final.subtract(latest_per_key(emitted, ["snapshot_date"]).select(*final.columns))
+    write_batch(final, f"{counts}_final", batch_id)
+
+
+def read_final_counts(spark: SparkSession, counts: str) -> DataFrame:
+    """The counts of the days that are final so far."""
+    emitted = spark.read.schema(FINAL_SCHEMA).parquet(f"{counts}_final")
+    return latest_per_key(emitted, ["snapshot_date"])
+
+
 def read_snapshot_counts(spark: SparkSession, counts: str) -> DataFrame:
     """Latest counts per export day from the counts output."""
     latest = latest_per_key(spark.read.parquet(counts), ["snapshot_date"])

@@ -45,6 +45,10 @@ CASES = {
     "quarantine_rejected_rows": lambda: load("quarantined_rows"),
     "quarantine_by_reason": lambda: load("quarantine_by_reason"),
     "price_outliers_by_category": lambda: with_views("over_price_outliers"),
+    "category_inflation_index": lambda: with_views("over_category_inflation"),
+    "unit_price_comparison": lambda: with_views("over_unit_prices"),
+    "catalog_search_index": lambda: with_views("over_search_index"),
+    "repair_product_ids": lambda: load("mistaken_ids"),
     "unified_processed_catalog": lambda: with_text_feed("over_unified_feeds"),
     "transform_latest_text_snapshot": lambda: with_text_feed("over_latest_text_processed"),
     "gate_verdict_by_snapshot": lambda: with_views("over_gate_verdicts"),

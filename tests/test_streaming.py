@@ -65,6 +65,9 @@ def test_counts_stream_counts_late_rows(spark, scratch):
     got = {r[0].day: (r[1], r[2]) for r in S.read_snapshot_counts(spark, f"{scratch}/counts").collect()}
     assert got == {1: (13, 1), 2: (12, 0), 3: (12, 0)}
     assert spark.read.parquet(f"{scratch}/late").count() == 1
+    # The last row landed on 6 March at 1:00, an hour after the 72 hours of 3 March.
+    assert {r[0].day: (r[1], r[2]) for r in S.read_final_counts(spark, f"{scratch}/counts").collect()} == {
+        1: (13, 1), 2: (12, 0), 3: (12, 0)}
 
 
 def test_quality_stream_equals_batch(spark, scratch):
