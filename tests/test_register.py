@@ -33,3 +33,13 @@ def test_only_new_and_changed_files_are_read(spark, scratch):
     assert (known["d1/x.csv"].dataset, known["d1/x.csv"].row_count) == (a, 1)
     assert (known["d2/x.csv"].dataset, known["d2/x.csv"].status) == (b, "failed")
     assert (_ids(spark, root, a), _ids(spark, root, b)) == ([7], [5])
+
+
+def test_register_agrees_with_the_load_report(spark, sf0001):
+    from shelfline import jobs
+
+    report = {r.path: (r.status, r.row_count) for r in jobs.extract_csv_exports(spark, sf0001).collect()}
+    found = jobs.land_new_exports(spark, sf0001).collect()
+    assert {r.path: (r.status, r.row_count) for r in found} == report and len(found) == len(report)
+    held = [r.dataset for r in found if r.status == "loaded"]
+    assert len(set(held)) == len(held) and all(held)

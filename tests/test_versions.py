@@ -29,3 +29,13 @@ def test_versions_switch_and_roll_back(spark, scratch):
     assert _bag(V.read_published(spark, uri, 2)) == sorted(rows[2:], key=repr)
     with pytest.raises(ValueError):
         V.roll_back(spark, uri, 4)
+
+
+def test_every_day_that_passes_the_gate_is_published(spark, sf0001):
+    from shelfline import jobs
+
+    verdicts = jobs.quality_by_snapshot(spark, sf0001).groupBy("snapshot").agg(
+        {"unexpected_count": "sum", "element_count": "max"}).collect()
+    passed = sorted((r["snapshot"], r["max(element_count)"]) for r in verdicts if not r["sum(unexpected_count)"])
+    found = jobs.publish_catalog_versions(spark, sf0001).orderBy("version").collect()
+    assert [tuple(r) for r in found] == [(i, s, n, i == len(passed)) for i, (s, n) in enumerate(passed, start=1)]
