@@ -2,6 +2,7 @@
 
 import datetime
 import math
+import random
 
 import pytest
 
@@ -124,3 +125,16 @@ def test_similar_products_on_copies_and_common_items(spark):
         if near:
             want[i] = [(n, j, pytest.approx(-v)) for n, (v, j) in enumerate(near[:5], 1)]
     assert {i: sorted(v) for i, v in found.items()} == want
+
+
+def test_similar_products_of_a_category_in_blocks(spark):
+    """Every set shares items with nearly every other one, so all pairs count; blocks of any size find the same."""
+    rng = random.Random(5)
+    rows = [(n, "c", sorted(rng.sample("abcdefghijklmnop", rng.randint(1, 9)))) for n in range(120)]
+    products = spark.createDataFrame(rows, "id bigint, category string, items array<string>")
+    want = set()
+    for i, _, s in rows:
+        near = sorted((-len({*s} & {*t}) / len({*s} | {*t}), j) for j, _, t in rows if i != j and {*s} & {*t})
+        want |= {(i, n, j, -v) for n, (v, j) in enumerate(near[:5], 1)}
+    for block in (7, 50, 4096):
+        assert {tuple(r) for r in most_similar(products, block=block).collect()} == want
