@@ -2,10 +2,12 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from shelfline.sources import csvdir
 from shelfline.sources import exports as X
+from shelfline.sources.csvparts import split_contents
 
 SIGNS = ["a", "b,", '"', '""', "\n", "\r\n", "\r", ",", '"x","y"', "é", '\n"', ',"', '",', '"\n', "\n\n"]
 
@@ -103,3 +105,14 @@ def test_names_last_over_runs(spark, scratch):
     assert land(d1=3, d2=4, a0=5) | {"a0/x.csv": ""} == first | second | {"a0/x.csv": ""}
     values = lambda name: [r["v"] for r in spark.read.parquet(f"{scratch}/raw/{name}").collect()]
     assert (values("raw_x"), values(second["d2/x.csv"])) == ([3], [4])
+
+
+def test_python_takes_contents_in_bounded_pieces(spark):
+    """Large contents are cut before Python sees them, and long records leave it a few at a time."""
+    listing = spark.createDataFrame([("a.csv", bytearray(b"a\n1\n2\n"))], "path string, content binary")
+    assert "MapIn" not in split_contents(listing, 2)._jdf.queryExecution().toString()
+    content = b"a,b\n" + b"\n".join(b"x" * 100_000 + b",1" for _ in range(200))
+    files = pa.RecordBatch.from_pydict({"path": ["a.csv", "b.csv"], "content": [content, content]})
+    batches = list(X._split_batches(iter([files])))
+    assert sum(b.num_rows for b in batches) == 402
+    assert max(b.nbytes for b in batches) < 5_000_000
