@@ -95,7 +95,7 @@ def token_ids(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: s
     def each(batch: pa.RecordBatch) -> dict:
         table = _word_table(spec.value)
         return {"key": batch.column(0),
-                "ids": [table.look_up(t) + end for t in text_values(batch.column(1))]}
+                "ids": [ids + end for ids in table.look_up_all(text_values(batch.column(1)))]}
 
     kind = docs.select(key).schema[0].dataType.simpleString()
     return map_batches(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), each,

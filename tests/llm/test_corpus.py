@@ -20,7 +20,7 @@ sys.path.insert(0, str(Path(__file__).resolve().parents[2]))
 
 import corpus_pipeline
 from shelfline.llm import bpe, chats, ctw, decontaminate, lines, pii, quality, simhash, tokenfiles, toxicity
-from shelfline.llm.words import WordTable
+from shelfline.llm.words import WordSplitter, WordTable
 from shelfline.operators.components import component_labels
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -200,6 +200,22 @@ def test_tokenizer_round_trip(spark, docs, empty):
     assert bpe.decode_ids(bpe.encode_texts(empty, FILE), FILE).count() == 0
 
 
+def test_many_texts_are_looked_up_together():
+    """The words, contractions and blanks of joined texts are those of each text alone."""
+    calls = []
+    table = WordTable(WordSplitter(["<|end|>"]), lambda new: calls.append(len(new)) or [w.encode() + b"|" for w in new])
+    rng = random.Random(5)
+    signs = " '  '\n\tstmdrevla7.!,\x1cé١½\xa0\u3000\x85中😀\u0301"
+    texts = ["".join(rng.choices(signs[:23 if i // 9 % 2 else None], k=rng.choice([0, 1, 2, 5, 30]))) for i in range(9000)]
+    texts[7] = "a <|end|> 's"
+    alone = [table.look_up(text) for text in texts]
+    assert table.look_up_all(texts, characters=60) == alone == table.look_up_all(texts)
+    table.known.clear()
+    calls.clear()
+    assert table.look_up_all(texts[8:]) == alone[8:]
+    assert len(calls) == 1  # one call for the new words of all texts
+
+
 def test_token_files(spark, docs, empty):
     library = Tokenizer.from_file(FILE)
     for frame in (docs, empty):
