@@ -11,7 +11,7 @@ from shelfline.operators.similarity import near_duplicate_groups
 from shelfline.plans.current import upsert_snapshots
 from shelfline.plans.refresh import extract_exports, publish_raw
 from shelfline.sources import exports as E
-from shelfline.sources.storage import publish
+from shelfline.sources.storage import list_folders, publish
 from shelfline.streaming import catalog_streams as S
 
 
@@ -48,6 +48,23 @@ def test_raw_tables_are_published_apart_and_once(spark, scratch):
         assert spark.read.parquet(table.path).collect() == spark.read.parquet(copy.path).collect()
 
 
+def test_new_raw_tables_of_one_schema_are_published_together(spark, scratch):
+    # Invented export files; one has no record, one has a column named like a helper column.
+    files = [(f"d/é {i}%.csv", f"a,b\n{i},x\n,{i}\n".encode()) for i in range(12)]
+    files += [("d/header.csv", b"a,b\n"), ("d/own.csv", b"folder,b\n1,2\n")]
+    landed = extract_exports(_listing(spark, files), f"{scratch}/raw", f"{scratch}/staging/records").landed
+    before = len(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
+    published = publish_raw(spark, landed, f"{scratch}/the lake")
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup(None)) - before
+    assert [(w.source, w.row_count) for w in published] == [(w.source, w.row_count) for w in landed]
+    for table, copy in zip(landed, published):
+        found = spark.read.parquet(copy.path)
+        assert found.schema == spark.read.parquet(table.path).schema
+        assert sorted(found.collect(), key=str) == sorted(spark.read.parquet(table.path).collect(), key=str)
+    assert jobs < 2 * len(files)  # not some jobs for each table
+    assert not [f for f in list_folders(spark, f"{scratch}/the lake") if "_publishing" in f]
+
+
 def test_types_end_where_the_value_ends(spark):
     listing = _listing(spark, [("a.csv", b'n,m\n"12\n",inf\n'), ("b.csv", b"price,id\ninf,5\n")])
     records = E.parse_records(listing)
