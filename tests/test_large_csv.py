@@ -1,13 +1,14 @@
 """Large CSV files split over tasks against the reader that takes a file whole; all files are made up for the tests."""
 
 import random
+from collections.abc import Iterator
 
 import pyarrow as pa
 import pytest
 
 from shelfline.sources import csvdir
 from shelfline.sources import exports as X
-from shelfline.sources.csvparts import split_contents
+from shelfline.sources.csvparts import map_each, split_contents
 
 SIGNS = ["a", "b,", '"', '""', "\n", "\r\n", "\r", ",", '"x","y"', "é", '\n"', ',"', '",', '"\n', "\n\n"]
 
@@ -116,3 +117,15 @@ def test_python_takes_contents_in_bounded_pieces(spark):
     batches = list(X._split_batches(iter([files])))
     assert sum(b.num_rows for b in batches) == 402
     assert max(b.nbytes for b in batches) < 5_000_000
+
+
+def _paths_at_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    yield pa.RecordBatch.from_pydict({"paths": [[path for batch in batches for path in batch.column("path").to_pylist()]]})
+
+
+def test_python_takes_one_file_at_a_time(spark):
+    """Files of one partition, small or cut, reach Python apart; together they would fill its memory."""
+    listing = spark.createDataFrame([(f"{n}.csv", bytearray(b"a\n1\n2\n" * n)) for n in range(1, 6)], "path string, content binary").coalesce(1)
+    assert sorted(r["paths"] for r in map_each(listing, _paths_at_once, "paths array<string>").collect()) == [[f"{n}.csv"] for n in range(1, 6)]
+    for part_bytes in (10, 1_000):
+        assert "MapInArrow" not in X.parse_records(listing, part_bytes)._jdf.queryExecution().toString()
